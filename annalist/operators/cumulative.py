@@ -10,7 +10,7 @@ one period of ``sequence(first, last)``: no join and no window, one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,19 @@ def _entry(spec: EntitySpec, period: Column | None = None) -> Column:
     )
 
 
+def period_series(spark: SparkSession, first: int, last: int, name: str = "fiscal_period") -> DataFrame:
+    """One row per period from ``first`` to ``last``, both included."""
+    if first > last:
+        raise ValueError(f"empty period range {first}..{last}")
+    return spark.range(first, last + 1).select(F.col("id").cast("int").alias(name))
+
+
+def snapshot_at(snapshots: DataFrame, value: int, columns: list[str] | None = None, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """The snapshot rows of one period, projected to ``columns`` (key, band and flag by default)."""
+    columns = columns or [spec.key, spec.band, spec.active]
+    return snapshots.where(F.col(spec.snapshot_period) == value).select(*columns)
+
+
 def key_summary(clean: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
     """Per key: first period (any year), descriptive maxima (any year) and facts in range.
 

@@ -75,10 +75,18 @@ def checked_write(
     """
     rows = cut_lineage(conform(df, schema))
     bad_keys = key_violations(rows, key_columns)
-    repeated = bad_keys.count()
-    bad_bands = rows.where(invalid_label(F.col(band_column), bands)) if band_column else None
-    band_count = bad_bands.count() if bad_bands is not None else 0
-    total = rows.count()
+    bad_label = invalid_label(F.col(band_column), bands) if band_column else F.lit(False)
+    bad_bands = rows.where(bad_label) if band_column else None
+    # One pass over the checkpoint gives all three counts.
+    per_key = rows.groupBy(*key_columns).agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(bad_label, F.lit(1))).alias("_bad")
+    )
+    counts = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.count(F.when(F.col("_n") > 1, F.lit(1))).alias("repeated"),
+        F.coalesce(F.sum("_bad"), F.lit(0)).alias("bad"),
+    ).first()
+    total, repeated, band_count = int(counts["rows"]), int(counts["repeated"]), int(counts["bad"])
     ok = repeated == 0 and band_count == 0
     if ok:
         write_partitions(rows, path, partition_by)
@@ -87,6 +95,9 @@ def checked_write(
     return LoadReport(total, repeated, band_count, ok, bad_keys, bad_bands)
 
 
+load_table = checked_write
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the partitions present in ``df``; other partitions stay as they are."""
     (
