@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annalist.operators import changes, reports
+from annalist.operators import changes, models, reports
 from annalist.operators.quality import domain_violations, gap_report, history_check, key_violations
 from annalist.operators.scd2 import backfill
 from annalist.plans.common import customer_spec, table_location
@@ -173,3 +173,27 @@ def snapshot_load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(bands_n).cast("bigint").alias("band_violations"),
         F.lit(written).alias("written"),
     )
+
+
+def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn which active customers go inactive the next year; score those active in 2022.
+
+    Trained on transitions before 2021, measured on 2021-to-2022 transitions
+    (``holdout_auc``).
+    """
+    spec = customer_spec(spark, source_dir)
+    rows = cut_lineage(models.feature_rows(read_snapshots(spark, source_dir), spec))
+    fitted = models.fit_churn(rows, 2021, spec)
+    return models.score_churn(fitted, rows, 2022, spec)
+
+
+def next_year_band_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn next year's band from snapshot histories; predict the 2023 band of 2022 customers.
+
+    Trained on transitions before 2021, measured on 2021-to-2022 transitions
+    against keeping the current band (``holdout_accuracy``, ``baseline_accuracy``).
+    """
+    spec = customer_spec(spark, source_dir)
+    rows = cut_lineage(models.feature_rows(read_snapshots(spark, source_dir), spec))
+    fitted = models.fit_next_band(rows, 2021, spec)
+    return models.score_next_band(fitted, rows, 2022, spec)
