@@ -13,7 +13,7 @@ from annalist.operators.rollup import facts_from_activity, facts_from_orders
 from annalist.operators.scd2 import backfill, increment, point_in_time
 from annalist.plans.common import customer_spec, table_location
 from annalist.plans.fact_jobs import SNAPSHOT_KEY
-from annalist.plans.store import checked_write, conform, read_table, write_partitions, write_table
+from annalist.plans.store import checked_write, conform, cut_lineage, read_table, write_partitions, write_table
 from annalist.sources import read_activity, read_scd
 from annalist.spec import FACT_SCHEMA, SCD_SCHEMA, SNAPSHOT_SCHEMA
 
@@ -117,6 +117,8 @@ def orders_scd2_increment(spark: SparkSession, source_dir: str) -> DataFrame:
     Both vintages are written as separate partitions; vintage 2001 is returned.
     """
     spec, snaps = _orders_snapshots(spark, source_dir)
+    # Both vintages read the snapshots; compute them once.
+    snaps = cut_lineage(snaps)
     target = table_location(spark, source_dir, "orders_dimension")
     states, _ = snapshot_states(snaps, spec, upto=2000)
     checked_write(backfill(states, 2000, spec), target, SCD_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"], spec.band, spec.bands)

@@ -73,7 +73,10 @@ def checked_write(
     Returns the counts; with ``refuse`` a failed check raises
     :class:`LoadRefused` after counting.
     """
-    rows = cut_lineage(conform(df, schema))
+    # Rebalancing by the partition columns before the checkpoint gives each
+    # write task one partition value; adaptive execution splits a large value
+    # into advisory-sized tasks, so files stay few and even in size.
+    rows = cut_lineage(conform(df, schema).hint("rebalance", *partition_by))
     bad_keys = key_violations(rows, key_columns)
     bad_label = invalid_label(F.col(band_column), bands) if band_column else F.lit(False)
     bad_bands = rows.where(bad_label) if band_column else None
@@ -89,7 +92,7 @@ def checked_write(
     total, repeated, band_count = int(counts["rows"]), int(counts["repeated"]), int(counts["bad"])
     ok = repeated == 0 and band_count == 0
     if ok:
-        write_partitions(rows, path, partition_by)
+        write_partitions(rows, path, partition_by, rebalance=False)
     elif refuse:
         raise LoadRefused(f"{path}: {repeated} repeated keys, {band_count} invalid labels; nothing written")
     return LoadReport(total, repeated, band_count, ok, bad_keys, bad_bands)
@@ -98,8 +101,15 @@ def checked_write(
 load_table = checked_write
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace the partitions present in ``df``; other partitions stay as they are."""
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True) -> None:
+    """Replace the partitions present in ``df``; other partitions stay as they are.
+
+    With ``rebalance`` the rows are first grouped by the partition columns
+    (split into advisory-sized tasks by adaptive execution), so each task
+    writes one partition instead of a small file in every partition.
+    """
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

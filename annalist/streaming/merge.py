@@ -74,4 +74,4 @@ def merge_keys(
         kept = current.join(hit, BUCKET, "left_semi").join(touched.select(*key_columns), key_columns, "left_anti")
         merged = kept.unionByName(fresh).unionByName(tombstones)
     # Materialise before overwriting the partitions the merge has just read.
-    write_partitions(cut_lineage(merged), path, [BUCKET])
+    write_partitions(cut_lineage(merged.hint("rebalance", BUCKET)), path, [BUCKET], rebalance=False)
