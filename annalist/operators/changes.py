@@ -1,9 +1,11 @@
 """Change detection over stored snapshots: previous values, flags and streaks.
 
-Stored snapshots are read once and shuffled once, by key. Every later step
-(the per-year duplicate check, the per-key quarantine, the lag and running
-sum, the grouping into streaks) needs rows clustered by key or by a superset
-of it, so Spark plans them all on that one exchange.
+Stored snapshots cross the network once, grouped by (key, period) after a
+map-side partial aggregation, so copies of a row (however many) collapse
+before the shuffle. What leaves that aggregation is one narrow row per key
+and period (tracked values and a conflict flag), shuffled by key; every
+later step (the per-key quarantine, the lag and running sum, the grouping
+into streaks) is clustered by key, so Spark plans them on that one exchange.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ def snapshot_states(
     label outside the spec's labels (NULL allowed) or when two differing rows
     share its (key, period). Returns ``(states, quarantine)`` where
     ``quarantine`` has one row per key and reason.
+
+    Differing rows are found exactly: the least and the greatest whole row of
+    a (key, period) are equal exactly when all its rows are identical.
     """
     tracked = tuple(tracked or spec.tracked_columns())
     period = spec.snapshot_period
@@ -39,20 +44,23 @@ def snapshot_states(
     if since is not None:
         rows = rows.where(F.col(period) >= since)
     whole = F.struct(*[F.col(c) for c in snapshots.columns])
-    per_year = Window.partitionBy(spec.key, period)
-    per_key = Window.partitionBy(spec.key)
-    flagged = (
-        rows.repartition(spec.key)
-        .withColumn("_conflict", ~F.min(whole).over(per_year).eqNullSafe(F.max(whole).over(per_year)))
-        .withColumn("_bad_label", invalid_label(F.col(spec.band), spec.bands))
-        .withColumn("_q_conflict", F.max("_conflict").over(per_key))
-        .withColumn("_q_label", F.max("_bad_label").over(per_key))
+    per_year = rows.groupBy(spec.key, period).agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+    narrow = per_year.select(
+        spec.key,
+        period,
+        *[F.col("_lo")[c].alias(c) for c in tracked],
+        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"),
+        (
+            invalid_label(F.col("_lo")[spec.band], spec.bands) | invalid_label(F.col("_hi")[spec.band], spec.bands)
+        ).alias("_bad_label"),
     )
-    states = (
-        flagged.where(~F.col("_q_conflict") & ~F.col("_q_label"))
-        .groupBy(spec.key, period)
-        .agg(*[F.first(c).alias(c) for c in tracked])
+    per_key = Window.partitionBy(spec.key)
+    flagged = narrow.select(
+        "*",
+        F.max("_conflict").over(per_key).alias("_q_conflict"),
+        F.max("_bad_label").over(per_key).alias("_q_label"),
     )
+    states = flagged.where(~F.col("_q_conflict") & ~F.col("_q_label")).select(spec.key, period, *tracked)
     quarantine = (
         flagged.where(F.col("_q_conflict") | F.col("_q_label"))
         .select(

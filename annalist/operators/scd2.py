@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from annalist.functions.bands import invalid_label
 from annalist.functions.columns import differs, plain_differs, plain_same, same
@@ -73,10 +72,6 @@ def compare_snapshot(snapshots: DataFrame, scd: DataFrame, vintage: int, spec: E
     )
 
 
-def _values(prefix: str, tracked: tuple[str, ...]) -> list[Column]:
-    return [F.col(f"{prefix}{c}") for c in tracked]
-
-
 def increment_frame(
     prior: DataFrame,
     snapshots: DataFrame,
@@ -85,8 +80,8 @@ def increment_frame(
 ) -> DataFrame:
     """Prior vintage rows and next-period snapshot rows of each key, side by side.
 
-    Returns one row per distinct prior row (``_kind`` 'p') and per distinct
-    snapshot row (``_kind`` 's') with, per key: ``_q_reason`` (NULL unless
+    Returns one row per distinct prior row (``_kind`` 'p') and one per key
+    with snapshot rows (``_kind`` 's') with, per key: ``_q_reason`` (NULL unless
     quarantined), the open row as ``_open`` and the snapshot values as
     ``_snap`` (NULL when absent). A key is quarantined when a prior row has
     an invalid label, a range ending before it starts or after the vintage,
@@ -94,25 +89,41 @@ def increment_frame(
     or its snapshot rows carry an invalid label or differ from each other.
     """
     tracked = spec.tracked_columns()
-    p = prior.where(F.col(VINTAGE) == vintage).select(
-        spec.key,
-        F.lit("p").alias("_kind"),
-        *tracked,
-        F.col(START).cast("int").alias(START),
-        F.col(END).cast("int").alias(END),
-        F.lit(None).cast(T.StructType(snapshots.schema.fields)).alias("_row"),
+    # Copies collapse map-side before anything is shuffled by key: prior rows
+    # through a distinct, snapshot rows through one aggregate per key whose
+    # least and greatest whole rows agree exactly when its rows are identical.
+    p = (
+        prior.where(F.col(VINTAGE) == vintage)
+        .select(spec.key, *tracked, F.col(START).cast("int").alias(START), F.col(END).cast("int").alias(END))
+        .dropDuplicates()
+        .select(
+            spec.key,
+            F.lit("p").alias("_kind"),
+            *tracked,
+            START,
+            END,
+            F.lit(False).alias("_snap_conflict"),
+            F.lit(False).alias("_snap_bad"),
+        )
     )
-    s = snapshots.where(F.col(spec.snapshot_period) == vintage + 1).select(
-        spec.key,
-        F.lit("s").alias("_kind"),
-        *tracked,
-        F.lit(None).cast("int").alias(START),
-        F.lit(None).cast("int").alias(END),
-        # The whole snapshot row, so that differing rows on one key are seen
-        # even when they agree on the tracked values.
-        F.struct(*[F.col(c) for c in snapshots.columns]).alias("_row"),
+    whole = F.struct(*[F.col(c) for c in snapshots.columns])
+    s = (
+        snapshots.where(F.col(spec.snapshot_period) == vintage + 1)
+        .groupBy(spec.key)
+        .agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+        .select(
+            spec.key,
+            F.lit("s").alias("_kind"),
+            *[F.col("_lo")[c].alias(c) for c in tracked],
+            F.lit(None).cast("int").alias(START),
+            F.lit(None).cast("int").alias(END),
+            (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_snap_conflict"),
+            (
+                invalid_label(F.col("_lo")[spec.band], spec.bands) | invalid_label(F.col("_hi")[spec.band], spec.bands)
+            ).alias("_snap_bad"),
+        )
     )
-    u = p.unionByName(s).repartition(spec.key).dropDuplicates()
+    u = p.unionByName(s).repartition(spec.key)
     per_key = Window.partitionBy(spec.key)
     by_range = Window.partitionBy(spec.key, "_kind").orderBy(START, END).rowsBetween(
         Window.unboundedPreceding, -1
@@ -128,8 +139,8 @@ def increment_frame(
         F.max(is_p & bad_label).over(per_key).alias("_q_prior_label"),
         F.max(bad_range).over(per_key).alias("_q_range"),
         F.max(overlap).over(per_key).alias("_q_overlap"),
-        F.max(is_s & bad_label).over(per_key).alias("_q_snap_label"),
-        (F.sum(is_s.cast("int")).over(per_key) > 1).alias("_q_snap_conflict"),
+        F.max("_snap_bad").over(per_key).alias("_q_snap_label"),
+        F.max("_snap_conflict").over(per_key).alias("_q_snap_conflict"),
         F.max(F.when(is_open, F.struct(*tracked, START, END))).over(per_key).alias("_open"),
         F.max(F.when(is_s, F.struct(*tracked))).over(per_key).alias("_snap"),
     )

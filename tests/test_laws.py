@@ -4,6 +4,7 @@ import contextlib
 import io
 import os
 import random
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -92,9 +93,19 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark):
             assert bad not in plan, (job.__name__, bad)
 
 
-def test_backfill_shuffles_the_snapshots_once(spark):
+def test_backfill_collapses_copies_before_its_shuffles(spark):
     plan = _plan(snapshot_jobs.scd2_backfill_script_nulls(spark, data_dir("sf0.001")))
-    assert plan.count("hashpartitioning(") == 1 and plan.count("Sort (") == 1
+    # Whole rows cross one exchange, after a partial aggregate per (key, year);
+    # the second carries narrow rows by key, and every window and grouping
+    # after it reuses that partitioning.
+    assert plan.count("hashpartitioning(") == 2
+    nodes = re.findall(r"^\((\d+)\) (\w+)", plan, re.M)
+    details = plan.split("\n\n")
+    wide = [d for d in details if re.search(r"hashpartitioning\(customer_id#\d+, current_fiscal_year", d)]
+    assert len(wide) == 1
+    wide_id = int(re.match(r"\((\d+)\)", wide[0]).group(1))
+    before = dict((int(i), name) for i, name in nodes)[wide_id - 1]
+    assert before.endswith("Aggregate")
 
 
 def test_snapshot_build_has_no_join_or_window(spark):
