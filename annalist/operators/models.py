@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from annalist.functions.bands import invalid_label
 from annalist.spec import CUSTOMERS, EntitySpec
 
 FEATURES = [
@@ -46,16 +47,16 @@ def feature_rows(snapshots: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFram
     as in the change-detection jobs; identical rows count once.
     """
     whole = F.struct(*[F.col(c) for c in snapshots.columns])
-    per_year = Window.partitionBy(spec.key, spec.snapshot_period)
     per_key = Window.partitionBy(spec.key)
     labels = spec.band_labels()
-    bad_label = F.col(spec.band).isNotNull() & ~F.col(spec.band).isin(labels)
+    # Copies collapse map-side: one least and one greatest whole row per
+    # (key, year), equal exactly when the key-year has no differing rows.
+    per_year = snapshots.groupBy(spec.key, spec.snapshot_period).agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+    bad = ~F.col("_lo").eqNullSafe(F.col("_hi")) | invalid_label(F.col("_lo")[spec.band], spec.bands)
     clean = (
-        snapshots.repartition(spec.key)
-        .withColumn("_conflict", ~F.min(whole).over(per_year).eqNullSafe(F.max(whole).over(per_year)))
-        .withColumn("_q", F.max(F.col("_conflict") | bad_label).over(per_key))
+        per_year.withColumn("_q", F.max(bad).over(per_key))
         .where(~F.col("_q"))
-        .dropDuplicates([spec.key, spec.snapshot_period])
+        .select("_lo.*")
     )
     year = F.col(spec.snapshot_period)
     hist = F.col(spec.history)

@@ -7,7 +7,7 @@ as standalone audits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annalist.functions.bands import band_of, invalid_label
@@ -54,10 +54,11 @@ def domain_violations(df: DataFrame, column: str, bands: tuple[Band, ...], keep:
 def range_violations(scd: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
     """Impossible ranges, and unordered pairs of rows of one key and vintage sharing a period.
 
-    Rows are made distinct first. Pairs are found by expanding each row to
-    the periods it covers and joining on (key, vintage, period): rows that
-    share no period are never compared, and a key with many rows is spread
-    over its periods instead of forming one all-pairs group.
+    Rows are made distinct first. Pairs are found by an equi-join of each
+    row's covered periods with the other rows' start periods on (key,
+    vintage, period): rows that share no period are never compared, and a
+    key with many rows is spread over its periods instead of forming one
+    all-pairs group.
     """
     tracked = spec.tracked_columns()
     rows = scd.select(*SCD_COLUMNS).dropDuplicates()
@@ -71,20 +72,28 @@ def range_violations(scd: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
         F.lit(None).cast("int").alias(f"other_{END}"),
     )
     ident = F.struct(F.col(START), F.col(END), *[F.col(c) for c in tracked])
-    covered = rows.where(F.col(START) <= F.col(END)).select(
+    valid = rows.where(F.col(START) <= F.col(END))
+    # Two ranges overlap exactly when one starts inside the other, so each
+    # row's covered periods meet only the other rows' start periods: a pair is
+    # found once or twice, never once per shared period.
+    covered = valid.select(
         spec.key, VINTAGE, ident.alias("_r"), F.explode(F.sequence(F.col(START), F.col(END))).alias("_y")
-    )
-    a = covered.alias("a")
-    b = covered.alias("b")
+    ).alias("a")
+    starts = valid.select(spec.key, VINTAGE, ident.alias("_r"), F.col(START).alias("_y")).alias("b")
     pairs = (
-        a.join(
-            b,
+        covered.join(
+            starts,
             (F.col(f"a.{spec.key}") == F.col(f"b.{spec.key}"))
             & (F.col(f"a.{VINTAGE}") == F.col(f"b.{VINTAGE}"))
             & (F.col("a._y") == F.col("b._y"))
-            & (F.col("a._r") < F.col("b._r")),
+            & (F.col("a._r") != F.col("b._r")),
+        )
+        .select(
+            F.col(f"a.{spec.key}").alias(spec.key),
+            F.col(f"a.{VINTAGE}").alias(VINTAGE),
+            F.least(F.col("a._r"), F.col("b._r")).alias("_lo"),
+            F.greatest(F.col("a._r"), F.col("b._r")).alias("_hi"),
         )
-        .select(F.col(f"a.{spec.key}").alias(spec.key), F.col(f"a.{VINTAGE}").alias(VINTAGE), F.col("a._r").alias("_lo"), F.col("b._r").alias("_hi"))
         .dropDuplicates()
     )
     overlap = pairs.select(
@@ -161,9 +170,3 @@ def id_and_replay_issues(
         .when(F.col("_first").isNull(), F.lit("replay"))
     )
     return joined.select(*columns, reason.alias("reason"))
-
-
-def previous_row_year(states: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
-    """States with the key's previous period beside each row (NULL on the first)."""
-    w = Window.partitionBy(spec.key).orderBy(spec.snapshot_period)
-    return states.withColumn("_prev_period", F.lag(spec.snapshot_period, 1).over(w))
