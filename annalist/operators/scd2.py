@@ -299,17 +299,21 @@ def point_in_time(
     is small. Events without a match keep one row with NULL dimension columns.
     """
     tracked = spec.tracked_columns()
+    # Expanding before the distinct means the shuffle that removes copies
+    # carries the expanded rows, so the join strategy adaptive execution picks
+    # after it rests on their measured size, not on an estimate that cannot
+    # see the expansion.
     dim = (
-        scd.where(F.col(VINTAGE) == vintage)
-        .select(*SCD_COLUMNS)
-        .dropDuplicates()
-        .where(F.col(START) <= F.col(END))
+        scd.where((F.col(VINTAGE) == vintage) & (F.col(START) <= F.col(END)))
         .select(
             F.col(spec.key).alias("_dk"),
             F.explode(F.sequence(F.col(START), F.col(END))).alias("_dy"),
             *tracked,
             START,
+            END,
         )
+        .dropDuplicates()
+        .drop(END)
     )
     joined = events.join(dim, (F.col(spec.key) == F.col("_dk")) & (F.col(year) == F.col("_dy")), "left")
     return joined.select(*events.columns, *tracked, START)
