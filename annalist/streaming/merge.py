@@ -30,8 +30,8 @@ def read_merged(spark: SparkSession, path: str, schema: T.StructType, live_only:
     """The rows of a merge table (None before its first merge)."""
     full = T.StructType([*schema.fields, T.StructField(LIVE, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())])
     try:
+        # Reading with a schema checks that the folder exists without a job.
         df = spark.read.schema(full).parquet(path)
-        df.limit(1).collect()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
