@@ -173,10 +173,19 @@ def roll_snapshots_forward(spark: SparkSession, clean: DataFrame, spec: EntitySp
 
 
 def cumulative_roll_forward(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The snapshot table for 1996-2022 built year by year from the previous year's rows."""
+    """The snapshot table for 1996-2022 built year by year from the previous year's rows.
+
+    The cleaned feed is stored once, partitioned by year, so each yearly step
+    reads only its own year's facts.
+    """
     spec = customer_spec(spark, source_dir)
-    clean = cut_lineage(_clean(spark, source_dir))
-    return roll_snapshots_forward(spark, clean, spec, table_location(spark, source_dir, "rolled_snapshots"))
+    target = table_location(spark, source_dir, "rolled_snapshots")
+    facts_path = f"{target}/clean_facts"
+    if -1 not in ledger_steps(spark, f"{target}/_ledger"):
+        write_partitions(conform(_clean(spark, source_dir), FACT_SCHEMA), facts_path, [spec.period])
+        record_step(spark, f"{target}/_ledger", -1)
+    clean = read_table(spark, facts_path, FACT_SCHEMA)
+    return roll_snapshots_forward(spark, clean, spec, target)
 
 
 def extend_snapshots(
@@ -217,22 +226,33 @@ LATE_CUTOFF = datetime(2023, 7, 1, tzinfo=timezone.utc)
 def late_fact_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot rows that facts received on or after the cut-off change, before and after.
 
-    The snapshot table built without the late facts is stored first (when it
-    is not there yet); then only the year partitions holding a changed row
-    are rewritten with the full build.
+    A customer's snapshot rows depend only on its own facts, so only
+    customers with a late fact are rebuilt, once without and once with their
+    late facts. The snapshot table built without late facts is stored first
+    (when it is not there yet). Then only the year partitions holding a
+    changed row are rewritten: their stored rows minus the late customers',
+    plus those customers' rebuilt rows.
     """
     spec = customer_spec(spark, source_dir)
     facts = read_facts(spark, source_dir)
-    before = cum.build_snapshots(latest_facts(facts.where(F.col("received_at") < F.lit(LATE_CUTOFF)), spec), spec)
-    after = cum.build_snapshots(latest_facts(facts, spec), spec)
-    diff = cut_lineage(snapshot_diff(before, after, spec))
+    received = F.col(spec.received)
+    on_time = facts.where(received < F.lit(LATE_CUTOFF))
     target = table_location(spark, source_dir, "restated_snapshots")
+    rows_path = f"{target}/rows"
     if not ledger_steps(spark, f"{target}/_ledger"):
-        write_partitions(conform(before, SNAPSHOT_SCHEMA), f"{target}/rows", ["current_fiscal_year"])
+        initial = cum.build_snapshots(latest_facts(on_time, spec), spec)
+        write_partitions(conform(initial, SNAPSHOT_SCHEMA), rows_path, [spec.snapshot_period])
         record_step(spark, f"{target}/_ledger", 0)
-    affected = diff.select(spec.snapshot_period).distinct()
-    changed_years = after.join(affected, spec.snapshot_period, "left_semi")
-    write_partitions(conform(changed_years, SNAPSHOT_SCHEMA), f"{target}/rows", ["current_fiscal_year"])
+    late_keys = facts.where(received >= F.lit(LATE_CUTOFF)).where(F.col(spec.key).isNotNull()).select(spec.key).distinct()
+    touched = facts.join(late_keys, spec.key, "left_semi")
+    before = cum.build_snapshots(latest_facts(touched.where(received < F.lit(LATE_CUTOFF)), spec), spec)
+    after = cut_lineage(conform(cum.build_snapshots(latest_facts(touched, spec), spec), SNAPSHOT_SCHEMA))
+    diff = cut_lineage(snapshot_diff(before, after, spec))
+    years = diff.select(spec.snapshot_period).distinct()
+    stored = read_table(spark, rows_path, SNAPSHOT_SCHEMA).join(years, spec.snapshot_period, "left_semi")
+    rewritten = stored.join(late_keys, spec.key, "left_anti").unionByName(after.join(years, spec.snapshot_period, "left_semi"))
+    # Materialised first: the partitions being replaced are also being read.
+    write_partitions(cut_lineage(rewritten), rows_path, [spec.snapshot_period])
     return diff
 
 
