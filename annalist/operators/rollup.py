@@ -51,7 +51,7 @@ def facts_from_activity(activity: DataFrame) -> DataFrame:
 def facts_from_orders(orders: DataFrame, customers: DataFrame, nations: DataFrame) -> DataFrame:
     """Stand-in yearly customer facts from order tables, in the fact-feed schema.
 
-    ``nation`` is a fixed-size reference table; the joins are left to the
+    ``nation`` is a fixed-size lookup table; the joins are left to the
     optimizer, which broadcasts by measured size.
     """
     price = F.col("o_totalprice").cast("decimal(18,2)")

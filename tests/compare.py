@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB reference results."""
+"""Order-insensitive comparison of Spark results with DuckDB results."""
 
 from __future__ import annotations
 

@@ -1,11 +1,11 @@
-"""Every job that has reference SQL returns exactly the rows the SQL returns."""
+"""Every job whose result is stated in SQL returns exactly the rows the SQL returns."""
 
 import os
 
 import pytest
 
 from annalist.plans import activity_jobs, dimension_jobs, fact_jobs, snapshot_jobs
-from annalist.plans.reference import reference_sql, reference_sql_names
+from annalist.plans.expected import expected_sql, expected_sql_names
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
@@ -23,9 +23,9 @@ SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(data_dir(s))]
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, name, scale):
+@pytest.mark.parametrize("name", expected_sql_names())
+def test_job_matches_expected_sql(spark, name, scale):
     src = data_dir(scale)
-    cols, rows = duck(src, reference_sql(name))
+    cols, rows = duck(src, expected_sql(name))
     df = job(name)(spark, src)
     assert_same_rows(df, cols, rows, f"{name}@{scale}")
