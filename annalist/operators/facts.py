@@ -18,6 +18,15 @@ from annalist.functions.columns import valid_customer_id
 from annalist.spec import CUSTOMERS, EntitySpec
 
 
+def ordered_facts(facts: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """All facts ascending by key (NULL last, code-point order) and then period.
+
+    A global sort: Spark range-partitions on the sort keys, so no task holds
+    more than its range.
+    """
+    return facts.orderBy(F.col(spec.key).asc_nulls_last(), F.col(spec.period).asc())
+
+
 def _value_columns(facts: DataFrame, spec: EntitySpec) -> list[str]:
     return [c for c in facts.columns if c not in (spec.key, spec.period, spec.received)]
 

@@ -106,9 +106,7 @@ def _orders_snapshots(spark: SparkSession, source_dir: str):
 def orders_latest_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's 2001 band and activity flag from order-derived snapshots over 1995-2001."""
     _, snaps = _orders_snapshots(spark, source_dir)
-    return snaps.where(F.col("current_fiscal_year") == 2001).select(
-        "customer_id", "performance_category", "is_currently_active"
-    )
+    return cum.snapshot_at(snaps, 2001)
 
 
 def orders_scd2_increment(spark: SparkSession, source_dir: str) -> DataFrame:

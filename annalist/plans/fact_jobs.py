@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from annalist.operators import cumulative as cum
 from annalist.operators.changes import snapshot_states
 from annalist.operators.facts import fact_issues, latest_facts
+from annalist.operators.facts import ordered_facts as sort_facts
 from annalist.operators.quality import key_violations
 from annalist.operators.reports import approx_measure_quantiles as _quantiles
 from annalist.operators.reports import attribute_drift, snapshot_diff
@@ -43,8 +44,7 @@ def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ordered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw fact, ascending by customer (NULL last) and then fiscal period."""
-    facts = read_facts(spark, source_dir)
-    return facts.orderBy(F.col("customer_id").asc_nulls_last(), F.col("fiscal_period").asc())
+    return sort_facts(read_facts(spark, source_dir))
 
 
 def first_seen(spark: SparkSession, source_dir: str) -> DataFrame:

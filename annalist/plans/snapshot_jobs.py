@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from annalist.operators import changes, models, reports
 from annalist.operators.quality import domain_violations, gap_report, history_check, key_violations
+from annalist.operators.cumulative import snapshot_at
 from annalist.operators.scd2 import backfill
 from annalist.plans.common import customer_spec, table_location
 from annalist.plans.store import (
@@ -119,10 +120,7 @@ def reactivations_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snapshot_year_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each stored 2022 snapshot row's band and activity flag, as stored."""
-    snaps = read_snapshots(spark, source_dir)
-    return snaps.where(F.col("current_fiscal_year") == 2022).select(
-        "customer_id", "performance_category", "is_currently_active"
-    )
+    return snapshot_at(read_snapshots(spark, source_dir), 2022)
 
 
 def snapshot_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
