@@ -5,8 +5,9 @@ customer and year with a later ``received_at``) and NULL ids. Cleaning keeps,
 per (customer, period), the row with the latest receipt; when differing rows
 tie for the latest receipt the customer-year has no fact at all.
 
-Both operators here are aggregations with a map-side partial phase, so a
-customer-year repeated many times collapses before the shuffle.
+The cleaning and validation operators are aggregations with a map-side
+partial phase, so a customer-year repeated many times collapses before the
+shuffle.
 """
 
 from __future__ import annotations

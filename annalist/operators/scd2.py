@@ -327,3 +327,39 @@ def reconcile(stored: DataFrame, rebuilt: DataFrame, spec: EntitySpec = CUSTOMER
     return a.exceptAll(b).withColumn("side", F.lit("stored_only")).unionByName(
         b.exceptAll(a).withColumn("side", F.lit("rebuilt_only"))
     )
+
+
+def snapshot_agreement(scd: DataFrame, snapshots: DataFrame, vintage: int, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """Per year, how far dimension vintage ``vintage`` agrees with the snapshots it summarises.
+
+    The distinct dimension rows are expanded to (key, year) and full-outer
+    joined with the distinct snapshot (key, year, tracked values) up to the
+    vintage, on equality, so a key is spread over its years. Counts per year:
+    pairs whose tracked values agree (NULL equal to NULL), pairs that
+    disagree, snapshot rows no dimension row covers, and dimension years
+    without a snapshot row. Several rows on one side of a key-year count once
+    per pair.
+    """
+    tracked = spec.tracked_columns()
+    dim = (
+        scd.where((F.col(VINTAGE) == vintage) & (F.col(START) <= F.col(END)))
+        .select(
+            F.col(spec.key).alias("_k"),
+            F.explode(F.sequence(F.col(START), F.col(END))).alias("_y"),
+            F.struct(*tracked).alias("_d"),
+        )
+        .dropDuplicates()
+    )
+    snap = (
+        snapshots.where(F.col(spec.snapshot_period) <= vintage)
+        .select(F.col(spec.key).alias("_k"), F.col(spec.snapshot_period).alias("_y"), F.struct(*tracked).alias("_s"))
+        .dropDuplicates()
+    )
+    joined = dim.join(snap, ["_k", "_y"], "full_outer")
+    both = F.col("_d").isNotNull() & F.col("_s").isNotNull()
+    return joined.groupBy(F.col("_y").cast("int").alias("fiscal_year")).agg(
+        F.count(F.when(both & F.col("_d").eqNullSafe(F.col("_s")), F.lit(1))).cast("bigint").alias("agree"),
+        F.count(F.when(both & ~F.col("_d").eqNullSafe(F.col("_s")), F.lit(1))).cast("bigint").alias("disagree"),
+        F.count(F.when(F.col("_d").isNull(), F.lit(1))).cast("bigint").alias("snapshot_only"),
+        F.count(F.when(F.col("_s").isNull(), F.lit(1))).cast("bigint").alias("dimension_only"),
+    )

@@ -161,3 +161,8 @@ def scd_band_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def scd2_range_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored dimension rows with impossible ranges, and overlapping pairs within a customer and vintage."""
     return range_violations(read_scd(spark, source_dir))
+
+
+def dimension_snapshot_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, how far stored dimension vintage 2021 agrees with the stored snapshots up to 2021."""
+    return scd2.snapshot_agreement(read_scd(spark, source_dir), read_snapshots(spark, source_dir), PRIOR_VINTAGE)
