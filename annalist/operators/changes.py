@@ -79,6 +79,23 @@ def snapshot_states(
     return states, quarantine
 
 
+def built_states(
+    snapshots: DataFrame,
+    spec: EntitySpec = CUSTOMERS,
+    upto: int | None = None,
+    tracked: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """(key, period, tracked...) rows of snapshots this library built and checked.
+
+    A built snapshot table has one row per key and period and only valid
+    labels (its load checks both), so nothing needs quarantining and the
+    whole-row comparison of :func:`snapshot_states` can be skipped.
+    """
+    tracked = tuple(tracked or spec.tracked_columns())
+    rows = snapshots if upto is None else snapshots.where(F.col(spec.snapshot_period) <= upto)
+    return rows.select(spec.key, spec.snapshot_period, *tracked)
+
+
 def _ordered(spec: EntitySpec) -> Window:
     return Window.partitionBy(spec.key).orderBy(spec.snapshot_period)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from annalist.functions.columns import utc_year
 from annalist.operators import cumulative as cum
-from annalist.operators.changes import snapshot_states
+from annalist.operators.changes import built_states
 from annalist.operators.quality import id_and_replay_issues
 from annalist.operators.rollup import facts_from_activity, facts_from_orders
 from annalist.operators.scd2 import backfill, increment, point_in_time
@@ -44,7 +44,7 @@ def activity_to_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     snap_target = table_location(spark, source_dir, "activity_snapshots")
     snaps = cum.build_snapshots(facts, spec)
     checked_write(snaps, snap_target, SNAPSHOT_SCHEMA, SNAPSHOT_KEY, ["current_fiscal_year"], spec.band, spec.bands)
-    states, _ = snapshot_states(read_table(spark, snap_target, SNAPSHOT_SCHEMA), spec, upto=2022)
+    states = built_states(read_table(spark, snap_target, SNAPSHOT_SCHEMA), spec, upto=2022)
     dim_target = table_location(spark, source_dir, "activity_dimension")
     checked_write(backfill(states, 2022, spec), dim_target, SCD_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"], spec.band, spec.bands)
     return read_table(spark, dim_target, SCD_SCHEMA).where(F.col("current_fiscal_year") == 2022)
@@ -118,7 +118,8 @@ def orders_scd2_increment(spark: SparkSession, source_dir: str) -> DataFrame:
     # Both vintages read the snapshots; compute them once.
     snaps = cut_lineage(snaps)
     target = table_location(spark, source_dir, "orders_dimension")
-    states, _ = snapshot_states(snaps, spec, upto=2000)
+    # The order-derived snapshots were just built here: unique keys, valid labels.
+    states = built_states(snaps, spec, upto=2000)
     checked_write(backfill(states, 2000, spec), target, SCD_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"], spec.band, spec.bands)
     prior = read_table(spark, target, SCD_SCHEMA).where(F.col("current_fiscal_year") == 2000)
     checked_write(increment(prior, snaps, 2000, spec), target, SCD_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"], spec.band, spec.bands)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annalist.operators import cumulative as cum
-from annalist.operators.changes import snapshot_states
+from annalist.operators.changes import built_states
 from annalist.operators.facts import fact_issues, latest_facts
 from annalist.operators.facts import ordered_facts as sort_facts
 from annalist.operators.quality import key_violations
@@ -266,6 +266,8 @@ def load_dimension_chain(
 ) -> DataFrame:
     """Backfill vintage ``first_vintage``, then increment it one period at a time to ``last_vintage``.
 
+    ``snapshots`` is a snapshot table this library built and stored.
+
     Each vintage is written as its own partition and recorded in the ledger;
     a rerun resumes from the last written vintage.
     """
@@ -276,8 +278,7 @@ def load_dimension_chain(
         if vintage in done:
             continue
         if vintage == first_vintage:
-            states, _ = snapshot_states(snapshots, spec, upto=vintage)
-            rows = backfill(states, vintage, spec)
+            rows = backfill(built_states(snapshots, spec, upto=vintage), vintage, spec)
         else:
             prior = read_table(spark, rows_path, SCD_SCHEMA).where(F.col("current_fiscal_year") == vintage - 1)
             rows = increment(prior, snapshots, vintage - 1, spec)
