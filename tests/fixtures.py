@@ -1,4 +1,7 @@
-"""Small hand-made inputs for the operator tests."""
+"""Small hand-made inputs for the operator tests.
+
+All customers, ids, measures and dates here are made up for the tests.
+"""
 
 from __future__ import annotations
 

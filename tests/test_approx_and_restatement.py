@@ -50,6 +50,7 @@ def test_approximate_distinct_customers_within_five_percent(spark):
 def test_late_restatement_diff_on_a_small_feed(spark):
     spec = CUSTOMERS.with_range(2019, 2022)
     late = dt.datetime(2024, 1, 1)
+    # Made-up customers and facts for the test.
     rows = [
         fact("C0000000001", 2020, 25),
         fact("C0000000001", 2020, 5, received=late),  # restated late: band drops from 2020 on

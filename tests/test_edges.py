@@ -1,4 +1,7 @@
-"""Edge cases: NULL comparisons, gaps, empty histories, duplicates, labels and empty input."""
+"""Edge cases: NULL comparisons, gaps, empty histories, duplicates, labels and empty input.
+
+The customers and values in these tests are made up for them.
+"""
 
 import datetime as dt
 import os

@@ -113,6 +113,8 @@ def test_snapshot_build_has_no_join_or_window(spark):
     assert "Join" not in plan and "Window" not in plan
 
 
+# Random made-up feeds: four customers, a few years around the range, measures on
+# and around the band thresholds.
 facts_strategy = st.lists(
     st.tuples(
         st.sampled_from(["K1", "K2", "K3", "K4"]),
