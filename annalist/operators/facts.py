@@ -72,7 +72,9 @@ def fact_issues(
 
     Copies are told apart by a row id; the first copy of each distinct row is
     found with an aggregation, so a row repeated a million times is still
-    spread over many tasks before it is counted.
+    spread over many tasks before it is counted. The ids come from
+    ``monotonically_increasing_id`` over the scan, which assigns the same ids
+    whenever a task is recomputed from the same files.
     """
     cols = facts.columns
     values = _value_columns(facts, spec)

@@ -39,6 +39,9 @@ class StreamRun:
     store: str
     files_per_batch: int = 4
     buckets: int = 16
+    # None processes what has arrived and stops (for scheduled runs); an
+    # interval such as "1 minute" keeps the query running until it is stopped.
+    interval: str | None = None
 
 
 def _source(spark: SparkSession, run: StreamRun, schema: T.StructType) -> DataFrame:
@@ -46,15 +49,13 @@ def _source(spark: SparkSession, run: StreamRun, schema: T.StructType) -> DataFr
 
 
 def _drain(stream: DataFrame, run: StreamRun, sink, mode: str = "update") -> None:
-    """Process everything that has arrived, micro-batch by micro-batch, then stop."""
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", run.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Run the stream: by default everything that has arrived, micro-batch by micro-batch, then stop."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", run.checkpoint)
+    if run.interval is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=run.interval)
+    writer.start().awaitTermination()
 
 
 # ---------------------------------------------------------------- fact dedup
