@@ -2,8 +2,9 @@
 
 Features come from each clean snapshot row and its history array (built-in
 expressions only); labels from the same customer's row one year later.
-Training is Spark ML's logistic regression, which aggregates gradients over
-the partitions, so nothing is gathered on the driver but the coefficients.
+Training uses Spark ML: logistic regression for churn and a random forest for
+the next band. Both aggregate statistics over the partitions, so nothing but
+the fitted model reaches the driver.
 Years before the hold-out year train the model; transitions into the
 hold-out year measure it; the latest year is scored.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -33,6 +34,9 @@ FEATURES = [
     "f_measure_change",
     "f_last_count",
     "f_tenure",
+    "f_mean_measure",
+    "f_max_measure",
+    "f_min_measure",
 ]
 
 
@@ -64,6 +68,9 @@ def feature_rows(snapshots: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFram
     prev = F.try_element_at(hist, F.lit(-2))
     ordered = Window.partitionBy(spec.key).orderBy(spec.snapshot_period)
     measure = last[spec.band_measure].cast("double")
+    # The customer's level: statistics of its measures over the whole history.
+    measures = F.filter(F.transform(hist, lambda e: e[spec.band_measure].cast("double")), lambda x: x.isNotNull())
+    mean = F.aggregate(measures, F.lit(0.0), lambda acc, x: acc + x) / F.greatest(F.size(measures), F.lit(1))
     return clean.select(
         spec.key,
         spec.snapshot_period,
@@ -78,6 +85,9 @@ def feature_rows(snapshots: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFram
         F.coalesce(measure - prev[spec.band_measure].cast("double"), F.lit(0.0)).alias("f_measure_change"),
         F.coalesce(last["total_count"].cast("double"), F.lit(0.0)).alias("f_last_count"),
         (year - F.min(year).over(per_key)).cast("double").alias("f_tenure"),
+        F.coalesce(mean, F.lit(0.0)).alias("f_mean_measure"),
+        F.coalesce(F.array_max(measures), F.lit(0.0)).alias("f_max_measure"),
+        F.coalesce(F.array_min(measures), F.lit(0.0)).alias("f_min_measure"),
         *[(F.col(spec.band) == F.lit(b)).cast("double").alias(f"f_band_{b}") for b in labels],
         F.lead(spec.snapshot_period, 1).over(ordered).alias("_next_year"),
         F.lead(spec.band, 1).over(ordered).alias("next_band"),
@@ -98,6 +108,13 @@ def _pipeline(spec: EntitySpec, label: str, family: str) -> Pipeline:
     return Pipeline(stages=[assembler, lr])
 
 
+def _forest(spec: EntitySpec, label: str) -> Pipeline:
+    # Band edges are thresholds on the measures, which trees find directly.
+    assembler = VectorAssembler(inputCols=FEATURES + _band_features(spec), outputCol="features")
+    forest = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=50, maxDepth=8, seed=7)
+    return Pipeline(stages=[assembler, forest])
+
+
 def _transitions(rows: DataFrame, spec: EntitySpec) -> DataFrame:
     return rows.where(F.col("_next_year") == F.col(spec.snapshot_period) + 1)
 
@@ -132,7 +149,7 @@ def score_churn(fitted: FittedModel, rows: DataFrame, year: int, spec: EntitySpe
 
 
 def fit_next_band(rows: DataFrame, holdout_year: int, spec: EntitySpec = CUSTOMERS) -> FittedModel:
-    """Multinomial logistic model of next year's band.
+    """Random-forest model of next year's band.
 
     The hold-out metric is accuracy on transitions from ``holdout_year``; the
     baseline is the accuracy of predicting that the band stays the same.
@@ -144,7 +161,7 @@ def fit_next_band(rows: DataFrame, holdout_year: int, spec: EntitySpec = CUSTOME
     t = _transitions(rows, spec).withColumn("label", index).where(F.col("label").isNotNull())
     train = t.where(F.col(spec.snapshot_period) < holdout_year)
     test = t.where(F.col(spec.snapshot_period) == holdout_year)
-    model = _pipeline(spec, "label", "multinomial").fit(train)
+    model = _forest(spec, "label").fit(train)
     acc = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(model.transform(test))
     stay = test.agg(F.avg((F.col(spec.band).eqNullSafe(F.col("next_band"))).cast("double"))).first()[0]
     return FittedModel(model, float(acc), float(stay or 0.0))

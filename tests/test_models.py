@@ -1,4 +1,4 @@
-"""The models beat or match their no-skill baselines on held-out years."""
+"""The models beat or match their baselines on a held-out year."""
 
 from pyspark.sql import functions as F
 
@@ -26,6 +26,6 @@ def test_churn_model_ranks_better_than_chance_on_held_out_year(spark):
 def test_next_band_model_is_no_worse_than_keeping_the_band(spark):
     spec, rows = _rows(spark)
     fitted = models.fit_next_band(rows, 2021, spec)
-    assert fitted.holdout_metric >= fitted.baseline_metric - 0.01
+    assert fitted.holdout_metric >= fitted.baseline_metric
     scored = models.score_next_band(fitted, rows, 2022, spec)
     assert {r.predicted_band for r in scored.select("predicted_band").distinct().collect()} <= set(spec.band_labels())
