@@ -169,3 +169,10 @@ def test_snapshots_do_not_depend_on_input_order_or_partitions(spark, rows, seed)
 
 
 pytestmark = pytest.mark.skipif(not os.environ.get("TEST_DATA_DIR"), reason="needs TEST_DATA_DIR")
+
+
+def test_increment_plans_no_join(spark):
+    from annalist.plans import dimension_jobs
+
+    plan = _plan(dimension_jobs.scd2_increment_script_nulls(spark, data_dir("sf0.001")))
+    assert "Join" not in plan
