@@ -4,11 +4,12 @@ A dimension row is a run of periods with constant tracked values, stored
 with both ends inclusive and stamped with its vintage (``current_fiscal_year``).
 A row is open when its end equals its vintage.
 
-The increment brings the prior vintage's rows and the next period's
-snapshot rows into one frame, shuffles it once by key, and decides every
-branch (closed, extended, changed, new, orphaned) per row with window
-aggregates over the key. No join is needed, so the prior vintage is
-shuffled exactly once however many branches read it.
+The increment brings the prior vintage's distinct rows and one aggregated
+row per key of the next period's snapshots into one frame, shuffles it once
+by key, and decides every branch (closed, extended, changed, new, orphaned)
+per row with window aggregates over the key. No join is needed, so the
+prior vintage is shuffled by key once however many branches read it, and
+copies on either side collapse map-side before that shuffle.
 """
 
 from __future__ import annotations
