@@ -147,25 +147,23 @@ def snapshot_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return gap_report(read_snapshots(spark, source_dir), 2022)
 
 
-def snapshot_load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check the stored snapshots' keys and labels and store them only if both pass.
+def gate_snapshots(spark: SparkSession, snapshots: DataFrame, spec, target: str, report_dir: str) -> DataFrame:
+    """Check snapshot rows' keys and labels; store them by year only if both checks pass.
 
-    Returns one row of counts and whether the table was written; the failing
-    keys and rows are written as reports.
+    The failing keys (with row and distinct-row counts) and the rows with an
+    invalid label are written under ``report_dir``. Returns one row:
+    ``rows``, ``repeated_keys``, ``band_violations`` and ``written``.
     """
-    spec = customer_spec(spark, source_dir)
-    rows = cut_lineage(conform(read_snapshots(spark, source_dir), SNAPSHOT_SCHEMA))
-    bad_keys = key_violations(rows, ["customer_id", "current_fiscal_year"], distinct_rows=True)
-    bad_rows = domain_violations(rows, spec.band, spec.bands)
-    write_table(bad_keys, table_location(spark, source_dir, "gate_repeated_keys"))
-    write_table(bad_rows, table_location(spark, source_dir, "gate_band_violations"))
-    summary = rows.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    keys_n = spark.read.parquet(table_location(spark, source_dir, "gate_repeated_keys")).count()
-    bands_n = spark.read.parquet(table_location(spark, source_dir, "gate_band_violations")).count()
+    rows = cut_lineage(conform(snapshots, SNAPSHOT_SCHEMA))
+    keys_path, bands_path = f"{report_dir}/repeated_keys", f"{report_dir}/band_violations"
+    write_table(key_violations(rows, ["customer_id", "current_fiscal_year"], distinct_rows=True), keys_path)
+    write_table(domain_violations(rows, spec.band, spec.bands), bands_path)
+    keys_n = spark.read.parquet(keys_path).count()
+    bands_n = spark.read.parquet(bands_path).count()
     written = keys_n == 0 and bands_n == 0
     if written:
-        write_partitions(rows, table_location(spark, source_dir, "gated_snapshots"), ["current_fiscal_year"])
-    return summary.select(
+        write_partitions(rows, target, ["current_fiscal_year"])
+    return rows.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
         "rows",
         F.lit(keys_n).cast("bigint").alias("repeated_keys"),
         F.lit(bands_n).cast("bigint").alias("band_violations"),
@@ -173,6 +171,21 @@ def snapshot_load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def snapshot_load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the stored snapshots' keys and labels and store them only if both pass.
+
+    Returns one row of counts and whether the table was written; the failing
+    keys and rows are written as reports.
+    """
+    return gate_snapshots(
+        spark,
+        read_snapshots(spark, source_dir),
+        customer_spec(spark, source_dir),
+        table_location(spark, source_dir, "gated_snapshots"),
+        table_location(spark, source_dir, "gate_reports"),
+    )
+
+
 def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn which active customers go inactive the next year; score those active in 2022.
 
