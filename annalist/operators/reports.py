@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from annalist.functions.bands import band_of
 from annalist.operators.changes import streak_summary
 from annalist.spec import CUSTOMERS, MEASURE, EntitySpec
 
@@ -151,3 +155,31 @@ def snapshot_diff(before: DataFrame, after: DataFrame, spec: EntitySpec = CUSTOM
         F.when(F.col("_b").isNotNull(), F.size(F.col("_b")[spec.history])).cast("int").alias("history_entries_before"),
         F.when(F.col("_a").isNotNull(), F.size(F.col("_a")[spec.history])).cast("int").alias("history_entries_after"),
     )
+
+
+def band_threshold_sensitivity(
+    snapshots: DataFrame, shifts: tuple[Decimal, ...], spec: EntitySpec = CUSTOMERS
+) -> DataFrame:
+    """Snapshot rows whose band would change if one band's threshold moved by each shift.
+
+    The latest measure of each row comes from its own history. All
+    (band, shift) variants are counted in one pass as conditional counts,
+    then unpivoted to one row per band and shift.
+    """
+    measure = F.try_element_at(F.col(spec.history), F.lit(-1))[spec.band_measure]
+    current = band_of(measure, spec.bands)
+    counts = []
+    names = []
+    for i, b in enumerate(spec.bands):
+        if b.above is None:
+            continue
+        for j, shift in enumerate(shifts):
+            moved = tuple(replace(x, above=x.above + shift) if k == i else x for k, x in enumerate(spec.bands))
+            name = f"_c{i}_{j}"
+            counts.append(F.count(F.when(band_of(measure, moved) != current, F.lit(1))).alias(name))
+            names.append((b.label, shift, name))
+    wide = snapshots.agg(F.count(F.lit(1)).alias("_rows"), *counts)
+    pairs = ", ".join(f"'{label}', CAST({shift} AS DECIMAL(20,7)), {name}" for label, shift, name in names)
+    return wide.select(
+        F.expr(f"stack({len(names)}, {pairs}) as (band, shift, changed_rows)"), F.col("_rows").alias("rows")
+    ).select("band", "shift", F.col("changed_rows").cast("bigint"), F.col("rows").cast("bigint"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,3 +210,13 @@ def next_year_band_model(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = cut_lineage(models.feature_rows(read_snapshots(spark, source_dir), spec))
     fitted = models.fit_next_band(rows, 2021, spec)
     return models.score_next_band(fitted, rows, 2022, spec)
+
+
+# Threshold moves tried by the sensitivity report, in measure units.
+THRESHOLD_SHIFTS = (Decimal("-1"), Decimal("1"))
+
+
+def band_threshold_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per band threshold and shift of -1 or +1, stored snapshot rows whose band would change."""
+    spec = customer_spec(spark, source_dir)
+    return reports.band_threshold_sensitivity(read_snapshots(spark, source_dir), THRESHOLD_SHIFTS, spec)
