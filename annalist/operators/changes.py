@@ -18,23 +18,23 @@ from annalist.functions.columns import differs, plain_differs
 from annalist.spec import CUSTOMERS, EntitySpec
 
 
-def snapshot_states(
+def snapshot_flags(
     snapshots: DataFrame,
     spec: EntitySpec = CUSTOMERS,
     upto: int | None = None,
     since: int | None = None,
     tracked: tuple[str, ...] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Clean (key, period, tracked...) rows of the snapshots, and the quarantined keys.
+) -> DataFrame:
+    """One narrow row per (key, period): tracked values and the key's quarantine flags.
 
     Rows with period in ``[since, upto]`` are read; identical rows count once.
-    A key is quarantined (no state rows) when one of its rows carries a band
-    label outside the spec's labels (NULL allowed) or when two differing rows
-    share its (key, period). Returns ``(states, quarantine)`` where
-    ``quarantine`` has one row per key and reason.
-
-    Differing rows are found exactly: the least and the greatest whole row of
-    a (key, period) are equal exactly when all its rows are identical.
+    ``_q_label`` marks a key with a band label outside the spec's labels
+    (NULL allowed) in one of its rows; ``_q_conflict`` a key with two
+    differing rows for one period. Differing rows are found exactly: the
+    least and the greatest whole row of a (key, period) are equal exactly
+    when all its rows are identical. The result is small (no histories), so
+    a job that needs both the states and the quarantine can checkpoint it
+    and read the snapshots once.
     """
     tracked = tuple(tracked or spec.tracked_columns())
     period = spec.snapshot_period
@@ -55,14 +55,25 @@ def snapshot_states(
         ).alias("_bad_label"),
     )
     per_key = Window.partitionBy(spec.key)
-    flagged = narrow.select(
-        "*",
+    return narrow.select(
+        spec.key,
+        period,
+        *tracked,
         F.max("_conflict").over(per_key).alias("_q_conflict"),
         F.max("_bad_label").over(per_key).alias("_q_label"),
     )
-    states = flagged.where(~F.col("_q_conflict") & ~F.col("_q_label")).select(spec.key, period, *tracked)
-    quarantine = (
-        flagged.where(F.col("_q_conflict") | F.col("_q_label"))
+
+
+def states_of(flags: DataFrame, spec: EntitySpec = CUSTOMERS, tracked: tuple[str, ...] | None = None) -> DataFrame:
+    """The clean (key, period, tracked...) rows of a :func:`snapshot_flags` frame."""
+    tracked = tuple(tracked or spec.tracked_columns())
+    return flags.where(~F.col("_q_conflict") & ~F.col("_q_label")).select(spec.key, spec.snapshot_period, *tracked)
+
+
+def quarantine_of(flags: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """One row per quarantined key and reason of a :func:`snapshot_flags` frame."""
+    return (
+        flags.where(F.col("_q_conflict") | F.col("_q_label"))
         .select(
             spec.key,
             F.explode(
@@ -76,7 +87,24 @@ def snapshot_states(
         )
         .distinct()
     )
-    return states, quarantine
+
+
+def snapshot_states(
+    snapshots: DataFrame,
+    spec: EntitySpec = CUSTOMERS,
+    upto: int | None = None,
+    since: int | None = None,
+    tracked: tuple[str, ...] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Clean (key, period, tracked...) rows of the snapshots, and the quarantined keys.
+
+    A key is quarantined (no state rows) when one of its rows carries a band
+    label outside the spec's labels (NULL allowed) or when two differing rows
+    share its (key, period). Returns ``(states, quarantine)`` where
+    ``quarantine`` has one row per key and reason. See :func:`snapshot_flags`.
+    """
+    flags = snapshot_flags(snapshots, spec, upto, since, tracked)
+    return states_of(flags, spec, tracked), quarantine_of(flags, spec)
 
 
 def built_states(

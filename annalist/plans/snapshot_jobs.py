@@ -83,8 +83,12 @@ def scd2_backfill_load(spark: SparkSession, source_dir: str) -> DataFrame:
     Quarantined customers are written to a report table; the vintage's key
     is checked before the partition is replaced.
     """
-    spec, states, quarantine = _states(spark, source_dir, upto=2021, since=None)
-    write_table(quarantine, table_location(spark, source_dir, "backfill_quarantine"))
+    spec = customer_spec(spark, source_dir)
+    # The narrow per-year flags are computed once and feed both outputs, so
+    # the snapshots (histories included) are read once.
+    flags = cut_lineage(changes.snapshot_flags(read_snapshots(spark, source_dir), spec, upto=2021))
+    states = changes.states_of(flags, spec)
+    write_table(changes.quarantine_of(flags, spec), table_location(spark, source_dir, "backfill_quarantine"))
     target = table_location(spark, source_dir, "customers_scd")
     checked_write(backfill(states, 2021, spec), target, SCD_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"], spec.band, spec.bands)
     return read_table(spark, target, SCD_SCHEMA).where(F.col("current_fiscal_year") == 2021)

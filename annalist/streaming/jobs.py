@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from annalist.functions.columns import utc_year
-from annalist.operators.changes import snapshot_states
+from annalist.operators.changes import quarantine_of, snapshot_flags, states_of
 from annalist.operators.cumulative import build_snapshots
 from annalist.operators.rollup import AMOUNT_SCALE
 from annalist.operators.scd2 import backfill
@@ -257,7 +257,8 @@ def stream_scd2_load(spark: SparkSession, run: StreamRun, as_of: int, spec: Enti
             .join(touched, spec.key, "left_semi")
             .select(*SNAPSHOT_SCHEMA.fieldNames())
         )
-        states, quarantine = snapshot_states(arrived, spec, upto=as_of)
+        flags = cut_lineage(snapshot_flags(arrived, spec, upto=as_of))
+        states, quarantine = states_of(flags, spec), quarantine_of(flags, spec)
         dims = backfill(states, as_of, spec).withColumn("quarantine_reason", F.lit(None).cast("string"))
         reports = quarantine.groupBy(spec.key).agg(F.concat_ws(",", F.array_sort(F.collect_set("reason"))).alias("quarantine_reason"))
         report_rows = reports.select(
