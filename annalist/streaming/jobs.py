@@ -4,7 +4,9 @@ Each job reads a folder of arriving Parquet files as a stream, keeps its
 state in Spark's checkpointed state store or in stored tables, and merges
 each micro-batch into bucketed tables (:mod:`annalist.streaming.merge`).
 Progress is checkpointed, and every sink step is a keyed replace, so a
-micro-batch replayed after a restart neither loses nor repeats rows.
+micro-batch replayed after a restart neither loses nor repeats rows. Each
+micro-batch is checkpointed first, so the stateful part of the query runs
+once per batch however often the sink reads its output.
 
 The stateful parts are built-in streaming aggregations in update mode: the
 latest receipt per customer-year, and the yearly roll-up of activities. Both
