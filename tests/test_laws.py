@@ -176,3 +176,9 @@ def test_increment_plans_no_join(spark):
 
     plan = _plan(dimension_jobs.scd2_increment_script_nulls(spark, data_dir("sf0.001")))
     assert "Join" not in plan
+
+
+def test_point_in_time_joins_on_customer_and_year(spark):
+    plan = _plan(activity_jobs.scd2_point_in_time(spark, data_dir("sf0.001")))
+    keys = re.search(r"Left keys \[2\]: \[(.*)\]", plan)
+    assert keys and "customer_id" in keys.group(1) and "fiscal_year" in keys.group(1)
