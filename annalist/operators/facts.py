@@ -32,29 +32,48 @@ def _value_columns(facts: DataFrame, spec: EntitySpec) -> list[str]:
     return [c for c in facts.columns if c not in (spec.key, spec.period, spec.received)]
 
 
-def latest_facts(facts: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
-    """One row per (key, period): the latest receipt wins; a tie for latest drops the pair.
+def receipt_summary(facts: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """Per (key, period): the latest receipt, the row holding it, and whether differing rows tie for it.
 
-    Rows with a NULL key are dropped; keys compare exactly. Identical copies
-    count once. The tie test is exact and needs one aggregation: the greatest
-    row ordered by (received, values) and the least row ordered by
-    (-received, values) agree on the values exactly when one distinct row
-    holds the latest receipt.
+    The tie test is exact and needs one aggregation: the greatest row ordered
+    by (received, values) and the least row ordered by (-received, values)
+    agree on the values exactly when one distinct row holds the latest
+    receipt. NULL keys form a group of their own here.
     """
     values = _value_columns(facts, spec)
     received = F.col(spec.received)
-    newest_high = F.max(F.struct(received.alias("r"), *[F.col(c) for c in values])).alias("_hi")
-    newest_low = F.min(
-        F.struct((-F.unix_micros(received)).alias("r"), *[F.col(c) for c in values])
-    ).alias("_lo")
-    agg = facts.where(F.col(spec.key).isNotNull()).groupBy(spec.key, spec.period).agg(newest_high, newest_low)
+    agg = facts.groupBy(spec.key, spec.period).agg(
+        F.max(F.struct(received.alias("r"), *[F.col(c) for c in values])).alias("_hi"),
+        F.min(F.struct((-F.unix_micros(received)).alias("r"), *[F.col(c) for c in values])).alias("_lo"),
+    )
     tie = ~F.struct(*[F.col("_hi")[c] for c in values]).eqNullSafe(F.struct(*[F.col("_lo")[c] for c in values]))
-    return agg.where(~tie).select(
-        spec.key,
-        spec.period,
-        *[F.col("_hi")[c].alias(c) for c in values],
-        F.col("_hi")["r"].alias(spec.received),
-    ).select(*facts.columns)
+    return agg.select(spec.key, spec.period, "_hi", tie.alias("_tie"))
+
+
+def latest_from_summary(summary: DataFrame, columns: list[str], spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """The cleaned facts (``columns`` in order) from a :func:`receipt_summary`."""
+    values = [c for c in columns if c not in (spec.key, spec.period, spec.received)]
+    return (
+        summary.where(F.col(spec.key).isNotNull() & ~F.col("_tie"))
+        .select(
+            spec.key,
+            spec.period,
+            *[F.col("_hi")[c].alias(c) for c in values],
+            F.col("_hi")["r"].alias(spec.received),
+        )
+        .select(*columns)
+    )
+
+
+def latest_facts(facts: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """One row per (key, period): the latest receipt wins; a tie for latest drops the pair.
+
+    Rows with a NULL key are dropped; keys compare exactly. Identical copies
+    count once. See :func:`receipt_summary` for the exact tie test.
+    """
+    return latest_from_summary(
+        receipt_summary(facts.where(F.col(spec.key).isNotNull()), spec), facts.columns, spec
+    )
 
 
 def fact_issues(
@@ -62,6 +81,7 @@ def fact_issues(
     spec: EntitySpec = CUSTOMERS,
     check_id_format: bool = True,
     check_range: bool = True,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Every row of the feed with the first reason it fails, or NULL when it passes.
 
@@ -74,24 +94,19 @@ def fact_issues(
     found with an aggregation, so a row repeated a million times is still
     spread over many tasks before it is counted. The ids come from
     ``monotonically_increasing_id`` over the scan, which assigns the same ids
-    whenever a task is recomputed from the same files.
+    whenever a task is recomputed from the same files. ``summary`` is the
+    feed's :func:`receipt_summary` when the caller has already computed it.
     """
     cols = facts.columns
-    values = _value_columns(facts, spec)
     rows = facts.withColumn("_rid", F.monotonically_increasing_id())
     firsts = rows.groupBy(*cols).agg(F.min("_rid").alias("_rid")).select("_rid", F.lit(True).alias("_first"))
     received = F.col(spec.received)
-    per_key = facts.groupBy(spec.key, spec.period).agg(
-        F.max(F.struct(received.alias("r"), *[F.col(c) for c in values])).alias("_hi"),
-        F.min(F.struct((-F.unix_micros(received)).alias("r"), *[F.col(c) for c in values])).alias("_lo"),
-    )
-    per_key = per_key.select(
+    summary = receipt_summary(facts, spec) if summary is None else summary
+    per_key = summary.select(
         F.col(spec.key).alias("_k"),
         F.col(spec.period).alias("_p"),
         F.col("_hi")["r"].alias("_latest"),
-        (~F.struct(*[F.col("_hi")[c] for c in values]).eqNullSafe(F.struct(*[F.col("_lo")[c] for c in values]))).alias(
-            "_tie"
-        ),
+        F.col("_tie"),
     )
     joined = rows.join(firsts, "_rid", "left").join(
         per_key,

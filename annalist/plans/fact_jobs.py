@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from annalist.operators import cumulative as cum
 from annalist.operators.changes import built_states
-from annalist.operators.facts import fact_issues, latest_facts
+from annalist.operators.facts import fact_issues, latest_facts, latest_from_summary, receipt_summary
 from annalist.operators.facts import ordered_facts as sort_facts
 from annalist.operators.quality import key_violations
 from annalist.operators.reports import approx_measure_quantiles as _quantiles
@@ -130,10 +130,13 @@ def load_snapshots(
     Dropped (NULL id), repeated, superseded and tied fact rows are written to
     ``quarantine_target`` when given. Returns the stored table.
     """
+    # One receipt summary per customer-year serves both the quarantine and
+    # the cleaned facts, so the feed is aggregated once.
+    summary = cut_lineage(receipt_summary(facts, spec))
     if quarantine_target is not None:
-        issues = fact_issues(facts, spec, check_id_format=False, check_range=False)
+        issues = fact_issues(facts, spec, check_id_format=False, check_range=False, summary=summary)
         write_table(issues.where(F.col("reason").isNotNull()), quarantine_target)
-    snaps = cum.build_snapshots(latest_facts(facts, spec), spec)
+    snaps = cum.build_snapshots(latest_from_summary(summary, facts.columns, spec), spec)
     checked_write(snaps, target, SNAPSHOT_SCHEMA, SNAPSHOT_KEY, ["current_fiscal_year"], spec.band, spec.bands)
     return read_table(spark, target, SNAPSHOT_SCHEMA)
 

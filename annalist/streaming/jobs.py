@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from annalist.functions.columns import utc_year
 from annalist.operators.changes import quarantine_of, snapshot_flags, states_of
 from annalist.operators.cumulative import build_snapshots
+from annalist.operators.facts import receipt_summary
 from annalist.operators.rollup import AMOUNT_SCALE
 from annalist.operators.scd2 import backfill
 from annalist.plans.store import conform, cut_lineage, write_partitions
@@ -68,23 +69,17 @@ DEDUP_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("_tied", T.Boole
 def latest_receipts(facts: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
     """Per customer-year, the latest receipt and whether differing rows tie for it.
 
-    Works on a stream or a batch. The greatest row by (receipt, values) and
-    the least by (-receipt, values) agree exactly when one distinct row holds
-    the latest receipt; both are mergeable aggregates.
+    Works on a stream or a batch: the receipt summary is a pair of mergeable
+    aggregates (see :func:`annalist.operators.facts.receipt_summary`).
     """
     values = [c for c in facts.columns if c not in (spec.key, spec.period, spec.received)]
-    r = F.col(spec.received)
-    agg = facts.where(F.col(spec.key).isNotNull()).groupBy(spec.key, spec.period).agg(
-        F.max(F.struct(r.alias("r"), *[F.col(c) for c in values])).alias("_hi"),
-        F.min(F.struct((-F.unix_micros(r)).alias("r"), *[F.col(c) for c in values])).alias("_lo"),
-    )
-    tied = ~F.struct(*[F.col("_hi")[c] for c in values]).eqNullSafe(F.struct(*[F.col("_lo")[c] for c in values]))
-    return agg.select(
+    summary = receipt_summary(facts.where(F.col(spec.key).isNotNull()), spec)
+    return summary.select(
         spec.key,
         spec.period,
         *[F.col("_hi")[c].alias(c) for c in values],
         F.col("_hi")["r"].alias(spec.received),
-        tied.alias("_tied"),
+        F.col("_tie").alias("_tied"),
     )
 
 
