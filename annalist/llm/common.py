@@ -46,6 +46,35 @@ def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= most else df
 
 
+def text_key() -> Column:
+    """A hash of the whole text that, beside the doc_id, tells rows apart."""
+    return F.xxhash64(whole_text())
+
+
+def rows_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``verdicts`` keeps, with all their columns.
+
+    ``verdicts`` has doc_id, text_key and kept for every row of ``docs``. Of rows that
+    repeat both a doc_id and its text, one stays where any is kept. The texts are
+    shuffled once and not sorted; the other side is narrow.
+    """
+    verdicts = materialised(verdicts.select("doc_id", "text_key", "kept"))
+    kept = verdicts.filter("kept").select("doc_id", "text_key")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), text_key().alias("key"))
+
+    def among(side: DataFrame) -> Column:
+        return F.col("id").eqNullSafe(side["doc_id"]) & (F.col("key") == side["text_key"])
+
+    chosen = rows.join(kept.hint("shuffle_hash"), among(kept), "left_semi")
+    again = verdicts.groupBy("doc_id", "text_key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    again = materialised(again.select("doc_id", "text_key"))
+    if again.isEmpty():
+        return chosen.select("doc.*")
+    once = chosen.join(again, among(again), "left_anti").select("doc")
+    first = chosen.join(again, among(again), "left_semi").groupBy("id", "key").agg(F.first("doc").alias("doc"))
+    return once.unionByName(first.select("doc")).select("doc.*")
+
+
 def text_chunks(texts: list[str], most_chars: int = 4_000_000) -> Iterator[tuple[int, int]]:
     """Index ranges of consecutive texts of at most ``most_chars`` together (one longer text stands alone)."""
     start = size = 0

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from annalist.llm.common import BLANKS, materialised, read_table, whole_text
+from annalist.llm.common import BLANKS, materialised, read_table, rows_kept, text_key, whole_text
 
 #: Most groups that are treated as frequent, and the counters that the sketch holds.
 HEAVY_GROUPS = 1_000
@@ -21,11 +21,12 @@ COUNTERS = 10_000
 
 
 def text_identities(docs: DataFrame) -> DataFrame:
-    """Per row: row_id, doc_id, code points, and the SHA-256 of its text without blanks."""
+    """Per row: row_id, doc_id, text_key, code points, and the SHA-256 of its text without blanks."""
     text = whole_text()
     return docs.select(
         F.monotonically_increasing_id().alias("row_id"),
         F.col("doc_id"),
+        text_key().alias("text_key"),
         F.length(text).alias("size"),
         F.sha2(F.translate(text, BLANKS, "").cast("binary"), 256).alias("digest"),
     )
@@ -58,7 +59,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     repeated rows, so each group keeps exactly one row. NULL counts as an empty
     text, and all empty or blank texts form one group. No rows give no rows.
 
-    Returns row_id, doc_id, keep_id, group_size, kept, text_sha256.
+    Returns doc_id, text_key, keep_id, group_size, kept, text_sha256.
     """
     rows = materialised(text_identities(docs))
     winners = materialised(heavy_winners(rows))
@@ -71,31 +72,13 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         .withColumn("kept", F.row_number().over(best) == 1)
         .withColumn("group_size", F.count(F.lit(1)).over(group))
     )
-    columns = ["row_id", "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")]
+    columns = ["doc_id", "text_key", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")]
     return frequent.select(*columns).unionByName(rest.select(*columns))
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``duplicate_groups`` keeps, with all their columns."""
-    groups = materialised(duplicate_groups(docs))
-    kept = groups.filter("kept").select("doc_id", "text_sha256")
-    digest = F.sha2(F.translate(whole_text(), BLANKS, "").cast("binary"), 256)
-    rows = docs.select(
-        F.struct("*").alias("doc"), F.col("doc_id").alias("id"), digest.alias("digest"), F.length(whole_text()).alias("size")
-    )
-
-    def among(side: DataFrame):
-        return F.col("id").eqNullSafe(side["doc_id"]) & (F.col("digest") == side["text_sha256"])
-
-    chosen = rows.join(kept.hint("shuffle_hash"), among(kept), "left_semi")
-    # Where a kept doc_id comes again with an equal text, several rows pass the join.
-    again = groups.groupBy("doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    again = materialised(again.select("doc_id", "text_sha256"))
-    if again.isEmpty():
-        return chosen.select("doc.*")
-    once = chosen.join(again, among(again), "left_anti").select("doc")
-    longest = chosen.join(again, among(again), "left_semi").groupBy("id", "digest").agg(F.max_by("doc", "size").alias("doc"))
-    return once.unionByName(longest.select("doc")).select("doc.*")
+    return rows_kept(docs, duplicate_groups(docs))
 
 
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
