@@ -24,8 +24,8 @@ from annalist.llm.labelled import in_fold, training_sample
 WORD_BUCKETS = 1 << 16
 BINS = 16
 FACTORS = 8
-#: Most training documents of either class.
-MOST_EACH = 3_000
+#: Most training documents of class 0 and of class 1.
+MOST_DOCUMENTS = 3_000, 3_000
 EPOCHS = 8
 GOOD = 0.7
 SYMBOLS = "#*$%&|<>!?@=+_/\\{}[]~^"
@@ -129,7 +129,7 @@ def scored(docs: DataFrame, labels: DataFrame, fold: int, of: int, columns: tupl
     every score is 0.5. Repeated rows score alike, and no rows give no rows.
     """
     with_metadata = docs.select("doc_id", F.struct(F.col("text"), _metadata(columns).alias("metadata")).alias("text"))
-    sample = training_sample(with_metadata, labels, "quality", fold, of, MOST_EACH).select("label", "text.*")
+    sample = training_sample(with_metadata, labels, "quality", fold, of, MOST_DOCUMENTS).select("label", "text.*")
     machine = docs.sparkSession.sparkContext.broadcast(trained(sample, columns))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
