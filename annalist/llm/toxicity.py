@@ -25,9 +25,9 @@ MOST_DOCUMENTS = 4_500, 1_500
 MOST_WINDOWS = 16
 #: Windows per gradient step, half of either class; steps over all windows, then rounds over the worst ones.
 BATCH = 128
-FIRST_STEPS = 500
-ROUNDS = 8
-ROUND_STEPS = 60
+FIRST_STEPS = 400
+ROUNDS = 6
+ROUND_STEPS = 50
 #: The feature that stands for all rare ones.
 RARE = 1
 TOXIC = 0.7

@@ -68,7 +68,13 @@ class WindowNetwork:
 
     def projected(self, features: np.ndarray) -> np.ndarray:
         """What each word adds to the gates of both directions: (words, 2, 3 * STATE)."""
-        return np.einsum("nw,dwg->ndg", self.word_inputs(features), self.layers["input"]) + self.layers["shift"]
+        return self._gates(self.word_inputs(features))
+
+    def _gates(self, inputs: np.ndarray) -> np.ndarray:
+        """Inputs (…, width) times the weights of both directions, as one matrix product: (…, 2, 3 * STATE)."""
+        weights = np.concatenate(list(self.layers["input"]), axis=1)
+        out = inputs.reshape(-1, len(weights)) @ weights
+        return out.reshape(*inputs.shape[:-1], 2, 3 * STATE) + self.layers["shift"]
 
     def _run(self, gates, n: int, keep: list | None = None) -> np.ndarray:
         """States (n, WINDOW, 2 * STATE); ``gates(t, d)`` gives the input of word t for direction d."""
@@ -106,7 +112,7 @@ class WindowNetwork:
         """One gradient step on the log loss of windows (n, WINDOW, FEATURES)."""
         n = len(features)
         inputs = self.word_inputs(features)
-        gates = np.einsum("ntw,dwg->ntdg", inputs, self.layers["input"]) + self.layers["shift"]
+        gates = self._gates(inputs)
         kept: list = []
         states = self._run(lambda t, d: gates[:, t, d], n, kept)
         logits, weights, pooled = self._pool(states, features[..., 0] > 0)
@@ -129,20 +135,23 @@ class WindowNetwork:
             slopes["state"][d] += before.T @ to_h
             back[d] = g * update + to_h @ layers["state"][d].T
             to_gates[:, t, d] = np.concatenate([to_reset, to_update, to_new], axis=1)
-        slopes["input"] = np.einsum("ntw,ntdg->dwg", inputs, to_gates, optimize=True)
+        flat = to_gates.reshape(n * WINDOW, -1)
+        both = inputs.reshape(n * WINDOW, -1).T @ flat
+        slopes["input"] = np.stack(np.split(both, 2, axis=1))
         slopes["shift"] = to_gates.sum(axis=(0, 1))
-        to_inputs = np.einsum("ntdg,dwg->ntw", to_gates, layers["input"], optimize=True)
+        to_inputs = (flat @ np.concatenate(list(layers["input"]), axis=1).T).reshape(inputs.shape)
         for name, gradient in slopes.items():
             self.squares[name] += gradient**2
             layers[name] -= rate * gradient / np.sqrt(self.squares[name])
         self._move_vectors(features, to_inputs, rate)
 
     def _move_vectors(self, features: np.ndarray, to_inputs: np.ndarray, rate: float) -> None:
-        own, place = np.unique(features, return_inverse=True)
         per_feature = np.repeat(to_inputs[..., None, WORD_WIDTH:] / (FEATURES - 1), FEATURES, axis=-2)
         per_feature[..., 0, :] = to_inputs[..., :WORD_WIDTH]
-        order = np.argsort(place.ravel(), kind="stable")
-        starts = np.searchsorted(place.ravel()[order], np.arange(len(own)))
+        order = np.argsort(features, axis=None)
+        ranked = features.ravel()[order]
+        starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+        own = ranked[starts]
         gradient = np.add.reduceat(per_feature.reshape(-1, WORD_WIDTH)[order], starts, axis=0)
         gradient[own == 0] = 0
         self.vector_squares[own] += (gradient**2).mean(axis=1)
