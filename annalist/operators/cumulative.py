@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from annalist.functions.bands import band_of
+from annalist.functions.columns import differs
 from annalist.spec import CUSTOMERS, FISCAL_METRICS, EntitySpec
 
 _FACTS = "_facts"
@@ -217,6 +218,25 @@ def snapshot_from_state(rows: DataFrame, period_value: int, spec: EntitySpec = C
     ).select(*snapshot_columns(spec))
 
 
+def rebuilt_from_history(snapshots: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """Every snapshot row with band, recency and flag rebuilt from its own history.
+
+    The values as stored stay beside them in ``stored_`` columns. A row whose
+    stored values agree with its history comes out as it was.
+    """
+    derived = [spec.band, spec.recency, spec.active]
+    # Renamed first: the rebuilt columns take the stored ones' names.
+    stored = snapshots.withColumnsRenamed({c: f"stored_{c}" for c in derived})
+    return stored.select("*", *_derived(F.col(spec.history), F.col(spec.snapshot_period), spec)).select(
+        *snapshot_columns(spec), *[f"stored_{c}" for c in derived]
+    )
+
+
+def history_repairs(rebuilt: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """The rows of :func:`rebuilt_from_history` that the rebuild changed, NULL equal only to NULL."""
+    return rebuilt.where(differs([(F.col(c), F.col(f"stored_{c}")) for c in (spec.band, spec.recency, spec.active)]))
+
+
 def next_snapshot_year(
     previous: DataFrame,
     facts_of_year: DataFrame,

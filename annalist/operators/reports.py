@@ -130,6 +130,31 @@ def reactivations(spark: SparkSession, states: DataFrame, first: int, last: int,
     )
 
 
+def cohort_retention(snapshots: DataFrame, last: int, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """Per cohort of keys with the same first active year, how many are active each year after, up to ``last``.
+
+    Active years are those found in the keys' histories. Every cohort gets a
+    row for each year up to ``last``, also where none of its keys is active.
+    """
+    year = F.col("_year")
+    active = (
+        snapshots.select(spec.key, F.explode(F.array_distinct(F.col(spec.history)[spec.history_period])).alias("_year"))
+        .where(year <= last)
+        .distinct()
+    )
+    cohort = F.min(year).over(Window.partitionBy(spec.key)).alias("cohort_year")
+    counts = active.select(cohort, "_year").groupBy("cohort_year", "_year").agg(F.count(F.lit(1)).alias("_n"))
+    # One entry per year and cohort, so a cohort's counts fit in a small map.
+    per_cohort = counts.groupBy("cohort_year").agg(F.map_from_entries(F.collect_list(F.struct("_year", "_n"))).alias("_by_year"))
+    rows = per_cohort.select("*", F.explode(F.sequence(F.col("cohort_year"), F.lit(last))).alias("_year")).select(
+        "cohort_year",
+        (year - F.col("cohort_year")).cast("int").alias("years_since_first"),
+        F.col("_by_year")[F.col("cohort_year")].alias("cohort_customers"),
+        F.coalesce(F.try_element_at("_by_year", year), F.lit(0)).cast("bigint").alias("active_customers"),
+    )
+    return rows.withColumn("retention_rate", F.col("active_customers") / F.col("cohort_customers"))
+
+
 def snapshot_diff(before: DataFrame, after: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
     """Snapshot rows new, gone or changed between two builds, with key values on both sides."""
     keys = [spec.key, spec.snapshot_period]

@@ -320,6 +320,102 @@ def point_in_time(
     return joined.select(*events.columns, *tracked, START)
 
 
+def newest_point_in_time(events: DataFrame, scd: DataFrame, spec: EntitySpec = CUSTOMERS, year: str = "fiscal_year") -> DataFrame:
+    """Each event beside the dimension rows in force for its key in ``year``, from the newest vintage covering it.
+
+    Which vintage is newest depends only on key and period, so it is chosen on
+    the expanded dimension, whose partitioning the join then reuses. Several
+    rows of that vintage covering the period all count. Events that no row
+    covers keep one row with NULL dimension columns.
+    """
+    values = [*spec.tracked_columns(), START]
+    covered = (
+        scd.select(*SCD_COLUMNS)
+        .dropDuplicates()
+        .where(F.col(START) <= F.col(END))
+        .select(
+            F.col(spec.key).alias("_dk"),
+            F.explode(F.sequence(F.col(START), F.col(END))).alias("_dy"),
+            F.col(VINTAGE).alias("vintage"),
+            *values,
+        )
+    )
+    newest = F.max("vintage").over(Window.partitionBy("_dk", "_dy"))
+    dim = covered.withColumn("_newest", newest).where(F.col("vintage") == F.col("_newest"))
+    joined = events.join(dim, (F.col(spec.key) == F.col("_dk")) & (F.col(year) == F.col("_dy")), "left")
+    return joined.select(*events.columns, "vintage", *values)
+
+
+def attribute_history(clean: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """Type 2 history of the descriptive columns, from cleaned facts, over the spec's range.
+
+    In each period a column has its latest non-NULL value so far, facts before
+    the range included. Values change only where there is a fact, so runs are
+    formed over the facts themselves and no period is filled in.
+    """
+    so_far = Window.partitionBy(spec.key).orderBy(spec.period)
+    carried = clean.where(F.col(spec.key).isNotNull() & (F.col(spec.period) <= spec.last_period)).select(
+        spec.key,
+        F.greatest(F.col(spec.period), F.lit(spec.first_period)).alias(spec.snapshot_period),
+        F.lead(spec.period).over(so_far).alias("_next"),
+        *[F.last(a, ignorenulls=True).over(so_far).alias(a) for a in spec.attributes],
+    )
+    # Of the facts up to the range start, only the last one's values are in force in the range.
+    in_force = carried.where(F.col("_next").isNull() | (F.col("_next") > spec.first_period))
+    runs = streak_summary(in_force, spec, spec.attributes)
+    next_start = F.lead(START).over(Window.partitionBy(spec.key).orderBy(START))
+    return runs.select(
+        spec.key,
+        *spec.attributes,
+        START,
+        F.coalesce(next_start - 1, F.lit(spec.last_period)).cast("int").alias(END),
+        F.lit(spec.last_period).cast("int").alias(VINTAGE),
+    )
+
+
+def version_changes(before: DataFrame, after: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """Dimension rows on one side only, as ``removed`` or ``added``; each side's rows must be distinct."""
+    cols = [spec.key, *spec.tracked_columns(), START, END]
+    sides = before.select(*cols, F.lit("removed").alias("change")).unionByName(after.select(*cols, F.lit("added").alias("change")))
+    found = sides.groupBy(*cols).agg(F.min("change").alias("change"), F.count(F.lit(1)).alias("_n"))
+    return found.where(F.col("_n") == 1).drop("_n")
+
+
+def with_faults(scd: DataFrame, vintage: int, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """Distinct rows of ``vintage`` with ``faulty``: whether any row of the key breaks a rule.
+
+    The rules: a known label or NULL, a range that neither ends before it
+    starts nor after the vintage, and no two rows sharing a period.
+    """
+    rows = scd.where(F.col(VINTAGE) == vintage).select(*SCD_COLUMNS).dropDuplicates()
+    earlier = Window.partitionBy(spec.key).orderBy(START, END).rowsBetween(Window.unboundedPreceding, -1)
+    fault = (
+        invalid_label(F.col(spec.band), spec.bands)
+        | (F.col(END) < F.col(START))
+        | (F.col(END) > vintage)
+        | F.coalesce(F.col(START) <= F.max(END).over(earlier), F.lit(False))
+    )
+    return rows.withColumn("_fault", fault).select(*SCD_COLUMNS, F.max("_fault").over(Window.partitionBy(spec.key)).alias("faulty"))
+
+
+def rebuilt_runs(rebuilt: DataFrame, keys: DataFrame, vintage: int, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """Runs up to ``vintage`` of the given keys, from snapshot rows rebuilt from their histories.
+
+    Rows equal in period and tracked values count once. A key with differing
+    values for one period gets no runs.
+    """
+    values = F.struct(*spec.tracked_columns())
+    per_year = (
+        rebuilt.where(F.col(spec.snapshot_period) <= vintage)
+        .join(keys, spec.key, "left_semi")
+        .groupBy(spec.key, spec.snapshot_period)
+        .agg(F.min(values).alias("_lo"), F.max(values).alias("_hi"))
+    )
+    conflict = F.max(~F.col("_lo").eqNullSafe(F.col("_hi"))).over(Window.partitionBy(spec.key))
+    states = per_year.withColumn("_conflict", conflict).where(~F.col("_conflict")).select(spec.key, spec.snapshot_period, "_lo.*")
+    return backfill(states, vintage, spec)
+
+
 def reconcile(stored: DataFrame, rebuilt: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
     """Distinct dimension rows present on one side only, NULL matching NULL."""
     cols = [spec.key, *spec.tracked_columns(), START, END]

@@ -10,7 +10,7 @@ from annalist.operators import cumulative as cum
 from annalist.operators.changes import built_states
 from annalist.operators.quality import id_and_replay_issues
 from annalist.operators.rollup import facts_from_activity, facts_from_orders
-from annalist.operators.scd2 import backfill, increment, point_in_time
+from annalist.operators.scd2 import backfill, increment, newest_point_in_time, point_in_time
 from annalist.plans.common import customer_spec, table_location
 from annalist.plans.fact_jobs import SNAPSHOT_KEY
 from annalist.plans.store import checked_write, conform, cut_lineage, read_table, write_partitions, write_table
@@ -60,6 +60,12 @@ def scd2_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return point_in_time(_activities(spark, source_dir), read_scd(spark, source_dir), 2021)
 
 
+def scd2_point_in_time_vintage_choice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each activity beside the dimension rows in force that year, from the newest stored or archived vintage covering it."""
+    scd = read_scd(spark, source_dir).unionByName(read_scd(spark, source_dir, "scd_archive"))
+    return newest_point_in_time(_activities(spark, source_dir), scd)
+
+
 def amount_by_band_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Activities and their total amount per year and band in force at the time."""
     pit = scd2_point_in_time(spark, source_dir)

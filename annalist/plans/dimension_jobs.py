@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from annalist.operators import scd2
 from annalist.operators.changes import snapshot_states
+from annalist.operators.cumulative import rebuilt_from_history
 from annalist.operators.quality import domain_violations, key_violations, range_violations
 from annalist.plans.common import customer_spec, table_location
 from annalist.plans.store import checked_write, cut_lineage, ledger_steps, read_table, record_step, write_table
@@ -15,6 +17,8 @@ from annalist.spec import SCD_SCHEMA, EntitySpec
 
 SCD_VINTAGE_KEY = ["customer_id", "start_fiscal_year", "current_fiscal_year"]
 PRIOR_VINTAGE = 2021
+# The dimension's columns, and whether the row was rebuilt.
+REPAIRED_SCHEMA = T.StructType([*SCD_SCHEMA.fields, T.StructField("repaired", T.BooleanType())])
 
 
 def _frame(spark: SparkSession, source_dir: str, vintage: int = PRIOR_VINTAGE):
@@ -163,6 +167,25 @@ def scd2_range_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return range_violations(read_scd(spark, source_dir))
 
 
+def scd2_vintage_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored vintage 2021 with the runs of faulty customers rebuilt from the snapshots' histories.
+
+    Customers without a fault keep their stored rows. Faulty customers that the
+    snapshots cannot settle leave the vintage and are listed in a report table.
+    """
+    spec = customer_spec(spark, source_dir)
+    rows = cut_lineage(scd2.with_faults(read_scd(spark, source_dir), PRIOR_VINTAGE, spec))
+    faulty = rows.where("faulty").select(spec.key).distinct()
+    snapshots = rebuilt_from_history(read_snapshots(spark, source_dir), spec)
+    rebuilt = cut_lineage(scd2.rebuilt_runs(snapshots, faulty, PRIOR_VINTAGE, spec))
+    write_table(faulty.join(rebuilt, spec.key, "left_anti"), table_location(spark, source_dir, "unrepaired_customers"))
+    kept = rows.where(~F.col("faulty")).drop("faulty").withColumn("repaired", F.lit(False))
+    target = table_location(spark, source_dir, "repaired_dimension")
+    repaired = kept.unionByName(rebuilt.withColumn("repaired", F.lit(True)))
+    checked_write(repaired, target, REPAIRED_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"], spec.band, spec.bands)
+    return read_table(spark, target, REPAIRED_SCHEMA).where(F.col("current_fiscal_year") == PRIOR_VINTAGE)
+
+
 def dimension_snapshot_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year, how far stored dimension vintage 2021 agrees with the stored snapshots up to 2021."""
     return scd2.snapshot_agreement(read_scd(spark, source_dir), read_snapshots(spark, source_dir), PRIOR_VINTAGE)

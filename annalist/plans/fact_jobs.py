@@ -19,7 +19,7 @@ from annalist.operators.facts import ordered_facts as sort_facts
 from annalist.operators.quality import key_violations
 from annalist.operators.reports import approx_measure_quantiles as _quantiles
 from annalist.operators.reports import attribute_drift, snapshot_diff
-from annalist.operators.scd2 import backfill, increment
+from annalist.operators.scd2 import attribute_history, backfill, increment, version_changes
 from annalist.plans.common import customer_spec, table_location
 from annalist.plans.store import (
     checked_write,
@@ -32,7 +32,7 @@ from annalist.plans.store import (
     write_table,
 )
 from annalist.sources import read_facts, read_snapshots
-from annalist.spec import FACT_SCHEMA, SCD_SCHEMA, SNAPSHOT_SCHEMA, EntitySpec
+from annalist.spec import ATTRIBUTE_HISTORY_SCHEMA, FACT_SCHEMA, SCD_SCHEMA, SNAPSHOT_SCHEMA, EntitySpec
 
 SNAPSHOT_KEY = ["customer_id", "current_fiscal_year"]
 SCD_VINTAGE_KEY = ["customer_id", "start_fiscal_year", "current_fiscal_year"]
@@ -259,6 +259,38 @@ def late_fact_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return diff
 
 
+def late_fact_dimension_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions that facts received on or after the cut-off remove from or add to the dimension as of 2022.
+
+    The restated vintage is built from all facts and stored whole. A customer's
+    versions depend only on its own facts, so the vintage without late facts is
+    built only for customers that have one.
+    """
+    spec = customer_spec(spark, source_dir)
+    facts = read_facts(spark, source_dir)
+
+    def vintage(rows: DataFrame) -> DataFrame:
+        snapshots = cum.build_snapshots(latest_facts(rows, spec), spec)
+        return backfill(built_states(snapshots, spec, upto=spec.last_period), spec.last_period, spec)
+
+    target = table_location(spark, source_dir, "restated_dimension")
+    checked_write(vintage(facts), target, SCD_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"], spec.band, spec.bands)
+    late = F.col(spec.received) >= F.lit(LATE_CUTOFF)
+    late_keys = facts.where(late & F.col(spec.key).isNotNull()).select(spec.key).distinct()
+    before = vintage(facts.where(~late).join(late_keys, spec.key, "left_semi"))
+    stored = read_table(spark, target, SCD_SCHEMA).where(F.col("current_fiscal_year") == spec.last_period)
+    return version_changes(before, stored.join(late_keys, spec.key, "left_semi"), spec)
+
+
+def attribute_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 history of each customer's descriptive columns as of 2022, stored as its own partition."""
+    spec = customer_spec(spark, source_dir)
+    target = table_location(spark, source_dir, "attribute_history")
+    rows = attribute_history(_clean(spark, source_dir), spec)
+    checked_write(rows, target, ATTRIBUTE_HISTORY_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"])
+    return read_table(spark, target, ATTRIBUTE_HISTORY_SCHEMA).where(F.col("current_fiscal_year") == spec.last_period)
+
+
 def load_dimension_chain(
     spark: SparkSession,
     snapshots: DataFrame,

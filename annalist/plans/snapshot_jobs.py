@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from annalist.operators import changes, models, reports
 from annalist.operators.quality import domain_violations, gap_report, history_check, key_violations
-from annalist.operators.cumulative import snapshot_at
+from annalist.operators.cumulative import history_repairs, rebuilt_from_history, snapshot_at
 from annalist.operators.scd2 import backfill
 from annalist.plans.common import customer_spec, table_location
 from annalist.plans.store import (
@@ -148,6 +148,22 @@ def snapshot_history_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return history_check(read_snapshots(spark, source_dir), spec)
 
 
+def snapshot_history_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored snapshot rows that disagree with their history, rebuilt from it, beside the values stored before.
+
+    The whole repaired table is stored by year, rows without a fault included.
+    """
+    rebuilt = rebuilt_from_history(read_snapshots(spark, source_dir), customer_spec(spark, source_dir))
+    target = table_location(spark, source_dir, "repaired_snapshots")
+    write_partitions(conform(rebuilt, SNAPSHOT_SCHEMA), target, ["current_fiscal_year"])
+    return history_repairs(rebuilt)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per first active year, how many of its customers are active again each year after, up to 2022."""
+    return reports.cohort_retention(read_snapshots(spark, source_dir), 2022)
+
+
 def snapshot_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Years missing from each customer's snapshots between its first row and 2022."""
     return gap_report(read_snapshots(spark, source_dir), 2022)

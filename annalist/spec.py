@@ -74,6 +74,22 @@ SCD_SCHEMA = T.StructType(
     ]
 )
 
+# Type 2 history of the descriptive columns, same key.
+ATTRIBUTE_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("dimension_1", T.StringType()),
+        T.StructField("source_system", T.StringType()),
+        T.StructField("country_of_origin", T.StringType()),
+        T.StructField("registration_year", T.StringType()),
+        T.StructField("registration_round", T.StringType()),
+        T.StructField("registration_number", T.StringType()),
+        T.StructField("start_fiscal_year", T.IntegerType()),
+        T.StructField("end_fiscal_year", T.IntegerType()),
+        T.StructField("current_fiscal_year", T.IntegerType()),
+    ]
+)
+
 # Raw activity events from which yearly facts are rolled up.
 ACTIVITY_SCHEMA = T.StructType(
     [

@@ -15,6 +15,7 @@ TABLES = [
     "period_facts",
     "customer_snapshots",
     "scd_vintages",
+    "scd_archive",
     "activity_records",
     "performance_bands",
     "orders",
