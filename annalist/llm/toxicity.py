@@ -8,8 +8,10 @@ to a probability by a logistic curve fitted to documents that were kept aside.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -41,19 +43,19 @@ class ToxicityModel:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """A score from 0 to 1 for each text, over all of its windows; 0 for a text without words."""
-        numbers: dict[str, int] = {"": 0}
+        numbers: dict[str, int] = defaultdict(count(1).__next__)
         windows, owners = [], []
         for i, text in enumerate(texts):
-            words = text.lower().split()
+            words = distinct_neighbours(text)
             if words:
                 starts = window_starts(len(words))
                 ids = np.zeros(starts[-1] + WINDOW, np.int32)
-                ids[: len(words)] = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words))
+                ids[: len(words)] = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
                 windows.append(np.lib.stride_tricks.sliding_window_view(ids, WINDOW)[::STRIDE])
                 owners.append(np.full(len(starts), i))
         out = np.zeros(len(texts))
         if windows:
-            found = np.array([[0] * FEATURES, *(word_features(w) for w in numbers if w)])
+            found = np.concatenate([np.zeros((1, FEATURES), np.int32), word_features(list(numbers))])
             logits = self.network.logits(self.network.projected(found), np.concatenate(windows))
             owner = np.concatenate(owners)
             first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
@@ -61,15 +63,19 @@ class ToxicityModel:
         return out
 
 
+def distinct_neighbours(text: str) -> list[str]:
+    """The lower-case words of a text. A word said many times in a row counts once, or it would drive the network's state ever further."""
+    return [word for word, _ in groupby(text.lower().split())]
+
+
 def training_windows(text: str) -> np.ndarray:
     """The features of at most MOST_WINDOWS windows of a text, evenly spread: (windows, WINDOW, FEATURES)."""
-    words = text.lower().split()
+    words = distinct_neighbours(text)
     starts = window_starts(len(words))
     chosen = [starts[int(i)] for i in np.linspace(0, len(starts) - 1, min(len(starts), MOST_WINDOWS))]
+    own = [words[start : start + WINDOW] for start in chosen]
     out = np.zeros((len(chosen), WINDOW, FEATURES), np.int32)
-    for row, start in zip(out, chosen):
-        own = words[start : start + WINDOW]
-        row[: len(own)] = [word_features(w) for w in own] if own else 0
+    out[np.arange(WINDOW) < np.array([len(w) for w in own])[:, None]] = word_features(list(chain.from_iterable(own)))
     return out
 
 
@@ -114,8 +120,9 @@ def fit(documents: list[tuple[int, np.ndarray]]) -> ToxicityModel | None:
     clean, toxic = (np.concatenate([w for known, w in learned if known == label]) for label in (0, 1))
     learn(clean, toxic, FIRST_STEPS)
     for i in range(ROUNDS):
-        # Every fourth document in turn is searched for clean windows that still look toxic.
-        mistaken = worst([d for k, d in enumerate(learned) if d[0] == 0 and k % 4 == i % 4] or learned, 0)[0]
+        # Every fourth document in turn is searched for clean windows that look toxic; the worst tenth is learned from most.
+        found, logits = worst([d for k, d in enumerate(learned) if d[0] == 0 and k % 4 == i % 4] or learned, 0)
+        mistaken = np.repeat(found[np.argsort(logits)[-len(found) // 10 :]], 5, axis=0)
         learn(np.concatenate([mistaken, clean[:: max(len(clean) // 500, 1)]]), worst(learned, 1)[0], ROUND_STEPS)
     network.vectors[rare] = network.vectors[RARE]
     logits = [worst(aside, label)[1] for label in (0, 1)]

@@ -22,11 +22,28 @@ FEATURES = 1 + len(STARTS) + len(ENDS)
 MARKS = ".,!?;:\"'()[]{}*#%&$|<>-_"
 
 
-def word_features(word: str) -> list[int]:
-    """Buckets of a lower-case word and of its first and last characters; 0 stands for padding, 1 for rare ones."""
-    core = word.strip(MARKS) or word
-    groups = [core, *(f"^{core[:n]}" for n in STARTS), *(f"{core[-n:]}$" for n in ENDS)]
-    return [crc32(g.encode()) % (BUCKETS - 2) + 2 for g in groups]
+def _prefix_hashes(texts: list[str], widths: tuple[int, ...], salt: int) -> list[np.ndarray]:
+    """For each width, a hash of that many first characters of every text; short texts count whole."""
+    most = max(widths)
+    chars = np.array([text[:most] for text in texts], f"U{most}").view(np.uint32).reshape(-1, most)
+    found, out = np.full(len(texts), salt, np.uint64), []
+    for i in range(most):
+        mixed = (found ^ chars[:, i]) * np.uint64(0x9E3779B97F4A7C15)
+        found = np.where(chars[:, i] > 0, mixed ^ (mixed >> np.uint64(29)), found)
+        if i + 1 in widths:
+            out.append(found)
+    return out
+
+
+def word_features(words: list[str]) -> np.ndarray:
+    """Buckets of lower-case words and of their first and last characters: (words, FEATURES).
+
+    Bucket 0 stands for padding, 1 for rare features.
+    """
+    cores = [word.strip(MARKS) or word for word in words]
+    whole = np.fromiter((crc32(core.encode()) for core in cores), np.uint64, len(cores))
+    starts, ends = _prefix_hashes(cores, STARTS, 1), _prefix_hashes([core[: -max(ENDS) - 1 : -1] for core in cores], ENDS, 2)
+    return (np.stack([whole, *starts, *ends], axis=1) % np.uint64(BUCKETS - 2) + np.uint64(2)).astype(np.int32)
 
 
 def window_starts(n_words: int, stride: int = STRIDE) -> range:
