@@ -3,13 +3,15 @@
 Each document gets a few measures and fails or passes two base rules. The
 failures are then counted per host (any column that says where a document came
 from). A small host's raw failure rate says little, so the rates are shrunk
-towards the overall rate with a beta prior fitted to the hosts themselves. The
-documents of a host whose shrunk rate is too high go with it.
+towards the overall rate with a beta prior fitted to the hosts themselves. A host
+that is plainly unlike the others is judged by its own documents, however many
+others there are. The documents of a host whose shrunk rate is too high go with it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: A host goes when its shrunk failure rate is above this.
 MOST_FAILING = 0.8
+#: Share of hosts taken beforehand to be unlike the others, with any failure rate.
+UNLIKE = 0.01
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -71,12 +75,32 @@ def document_measures(docs: DataFrame, host: str = "source") -> DataFrame:
     return read.mapInArrow(_measured, schema).withColumn("base_failed", failed)
 
 
+def shrunk_rates(documents: np.ndarray, failures: np.ndarray, mean: float, strength: float) -> np.ndarray:
+    """Expected failure rate of each host, given its documents.
+
+    The prior has two parts: a beta distribution around ``mean`` that counts as much as
+    ``strength`` documents, and for the share UNLIKE of the hosts a flat one. A host's
+    own documents tell which part it belongs to.
+    """
+    log_gamma = np.vectorize(lgamma, otypes=[float])
+
+    def log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return log_gamma(a) + log_gamma(b) - log_gamma(a + b)
+
+    a, b, passes = mean * strength, (1 - mean) * strength, documents - failures
+    alike = log(1 - UNLIKE) + log_beta(failures + a, passes + b) - log_beta(a, b)
+    unlike = log(UNLIKE) + log_beta(failures + 1, passes + 1)
+    share = np.exp(unlike - np.logaddexp(alike, unlike))
+    return share * (failures + 1) / (documents + 2) + (1 - share) * (failures + a) / (documents + strength)
+
+
 def host_verdicts(measures: DataFrame, most_failing: float = MOST_FAILING) -> DataFrame:
     """host, documents, failures, shrunk_rate and rejected, one row per host.
 
     The prior's mean is the overall failure rate. Its strength comes from how much
     the hosts' rates differ beyond what chance explains (method of moments): hosts
-    that are alike give a strong prior, hosts that differ a weak one.
+    that are alike give a strong prior, hosts that differ a weak one. Every host
+    weighs the same there, whatever its size, but one document alone shows no difference.
     """
     hosts = materialised(
         measures.groupBy("host").agg(
@@ -84,16 +108,19 @@ def host_verdicts(measures: DataFrame, most_failing: float = MOST_FAILING) -> Da
         )
     )
     n, k = hosts.agg(F.sum("documents"), F.sum("failures")).first()
-    mean = (k or 0) / max(n or 0, 1)
-    rate = F.col("failures") / F.col("documents")
-    spread, chance = hosts.agg(
-        F.sum(F.col("documents") * F.pow(rate - mean, 2)) / max(n or 0, 1),
-        F.count(F.lit(1)) * mean * (1 - mean) / max(n or 0, 1),
+    mean = ((k or 0) + 1) / ((n or 0) + 2)
+    chance = mean * (1 - mean)
+    excess, told = hosts.agg(
+        F.sum(F.pow(F.col("failures") / F.col("documents") - mean, 2) - chance / F.col("documents")),
+        F.sum(1 - 1 / F.col("documents")),
     ).first()
-    excess = (spread or 0.0) - (chance or 0.0)
-    strength = min(max(mean * (1 - mean) / excess - 1, 1.0), 1e4) if excess > 0 else 1e4
-    shrunk = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
-    return hosts.withColumn("shrunk_rate", shrunk).withColumn("rejected", shrunk > most_failing)
+    strength = min(max(chance * told / excess - 1, 1.0), 1e4) if (excess or 0) > 0 else 1e4
+
+    def rates(documents: pa.Array, failures: pa.Array) -> pa.Array:
+        return pa.array(shrunk_rates(documents.to_numpy(), failures.to_numpy(), mean, strength), pa.float64())
+
+    shrunk = F.arrow_udf(rates, "double")("documents", "failures")
+    return hosts.withColumn("shrunk_rate", shrunk).withColumn("rejected", F.col("shrunk_rate") > most_failing)
 
 
 def judged(docs: DataFrame, host: str = "source", most_failing: float = MOST_FAILING) -> DataFrame:

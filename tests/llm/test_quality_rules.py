@@ -1,7 +1,10 @@
 import re
 from collections import Counter
 
-from annalist.llm.quality_rules import MEASURES, judged, measure
+import pytest
+from pyspark.sql import functions as F
+
+from annalist.llm.quality_rules import MEASURES, host_verdicts, judged, measure
 from tests.llm.helpers import no_documents, odd_documents
 
 
@@ -34,5 +37,14 @@ def test_a_host_of_failing_documents_goes_as_a_whole(spark):
     assert {r.doc_id: tuple(r[m] for m in MEASURES) for r in got}[1] == (0,) * 5
 
 
+@pytest.mark.parametrize("others, hosts", [(10_000, 20), (1_000_000, 20), (10_000, 2_000), (1_000_000, 20_000)])
+def test_a_bad_host_goes_however_large_the_rest_is(spark, others, hosts):
+    fine = spark.range(others).select((F.col("id") % hosts).alias("host"), (F.hash("id") % 100 > 78).alias("base_failed"))
+    bad = spark.range(200).select(F.lit(-1).alias("host"), (F.col("id") >= 10).alias("base_failed"))
+    got = {r.host: r for r in host_verdicts(fine.unionByName(bad)).collect()}
+    assert len(got) == hosts + 1 and got[-1].shrunk_rate == pytest.approx(0.945, abs=0.01)
+    assert [host for host, r in got.items() if r.rejected] == [-1]
+
+
 def test_no_rows(spark):
     assert judged(no_documents(spark)).count() == 0
