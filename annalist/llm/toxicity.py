@@ -1,9 +1,10 @@
 """Toxicity of whole texts: the worst of all overlapping windows.
 
-Labels say that a document is toxic, not where. So the network first learns from all
-windows of the training documents, and then, in a few rounds, from the window of each
-document that it finds worst. A document's score is its worst window's logit, mapped
-to a probability by a logistic curve fitted to documents that were kept aside.
+Labels say that a document is toxic, not where. So the network first learns from
+windows spread over each training document (at most MOST_WINDOWS), and then, in a few
+rounds, from the one of each document that it finds worst. A document's score is the
+logit of its worst window among all, mapped to a probability by a logistic curve. That
+curve is fitted to documents that were kept aside and scored in the same way.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annalist.llm.common import read_table, text_chunks
+from annalist.llm.common import materialised, read_table, text_chunks, whole_text
 from annalist.llm.labelled import in_fold, training_sample
 from annalist.llm.window_network import BUCKETS, FEATURES, STRIDE, WINDOW, WindowNetwork, logistic, window_starts, word_features
 
-#: Most training documents of class 0 and of class 1, and most windows of each.
+#: Most training documents of class 0 and of class 1, and most windows of each that the network learns from.
 MOST_DOCUMENTS = 4_500, 1_500
 MOST_WINDOWS = 16
 #: Windows per gradient step, half of either class; steps over all windows, then rounds over the worst ones.
@@ -32,6 +33,8 @@ ROUNDS = 6
 ROUND_STEPS = 50
 #: The feature that stands for all rare ones.
 RARE = 1
+#: One labelled document in so many is kept aside for the curve.
+ASIDE = 5
 TOXIC = 0.7
 
 
@@ -41,8 +44,8 @@ class ToxicityModel:
     slope: float = 1.0
     shift: float = 0.0
 
-    def scores(self, texts: list[str]) -> np.ndarray:
-        """A score from 0 to 1 for each text, over all of its windows; 0 for a text without words."""
+    def worst_logits(self, texts: list[str]) -> np.ndarray:
+        """The highest logit among all windows of each text; -inf for a text without words."""
         numbers: dict[str, int] = defaultdict(count(1).__next__)
         windows, owners = [], []
         for i, text in enumerate(texts):
@@ -53,15 +56,19 @@ class ToxicityModel:
                 ids[: len(words)] = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
                 windows.append(np.lib.stride_tricks.sliding_window_view(ids, WINDOW)[::STRIDE])
                 owners.append(np.full(len(starts), i))
-        out = np.zeros(len(texts))
+        out = np.full(len(texts), -np.inf)
         if windows:
             found = np.concatenate([np.zeros((1, FEATURES), np.int32), word_features(list(numbers))])
             logits = self.network.logits(self.network.projected(found), np.concatenate(windows))
             owner = np.concatenate(owners)
             first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            out[owner[first]] = logistic(self.slope * np.maximum.reduceat(logits, first) + self.shift)
+            out[owner[first]] = np.maximum.reduceat(logits, first)
         return out
 
+    def scores(self, texts: list[str]) -> np.ndarray:
+        """A score from 0 to 1 for each text, over all of its windows; 0 for a text without words."""
+        return logistic(self.slope * self.worst_logits(texts) + self.shift)
+
 
 def distinct_neighbours(text: str) -> list[str]:
     """The lower-case words of a text. A word said many times in a row counts once, or it would drive the network's state ever further."""
@@ -89,16 +96,12 @@ def without_rare_features(documents: list[tuple[int, np.ndarray]]) -> tuple[list
     return [(label, np.where(rare[windows], RARE, windows)) for label, windows in documents], np.flatnonzero(rare)
 
 
-def fit(documents: list[tuple[int, np.ndarray]]) -> ToxicityModel | None:
-    """A model from (label, windows) of each training document; None if a class is missing.
+def fit(learned: list[tuple[int, np.ndarray]]) -> WindowNetwork:
+    """A network from (label, windows) of each training document, of both classes.
 
     Features that only a few training documents have say more about those documents than
     about toxicity, so they all share one vector.
     """
-    aside = [d for i, d in enumerate(documents) if i % 5 == 0]
-    learned = [d for i, d in enumerate(documents) if i % 5]
-    if min(len({label for label, _ in part}) for part in (aside, learned)) < 2:
-        return None
     learned, rare = without_rare_features(learned)
     network, draw = WindowNetwork(), np.random.default_rng(11)
 
@@ -125,8 +128,7 @@ def fit(documents: list[tuple[int, np.ndarray]]) -> ToxicityModel | None:
         mistaken = np.repeat(found[np.argsort(logits)[-len(found) // 10 :]], 5, axis=0)
         learn(np.concatenate([mistaken, clean[:: max(len(clean) // 500, 1)]]), worst(learned, 1)[0], ROUND_STEPS)
     network.vectors[rare] = network.vectors[RARE]
-    logits = [worst(aside, label)[1] for label in (0, 1)]
-    return ToxicityModel(network, *logistic_curve(np.concatenate(logits), np.repeat([0, 1], [len(x) for x in logits])))
+    return network
 
 
 def window_logits(network: WindowNetwork, windows: np.ndarray) -> np.ndarray:
@@ -154,18 +156,43 @@ def logistic_curve(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float
 
 
 def trained(sample: DataFrame) -> ToxicityModel | None:
-    """The model of (label, text) rows; their windows are cut where the texts are."""
+    """The model of (label, text) rows; None if a class is missing.
+
+    The windows to learn from are cut where the texts are. The documents kept aside are
+    scored there too, with all of their windows, and only their logits come back.
+    """
+    aside = F.pmod(F.xxhash64("text"), F.lit(ASIDE)) == 0
+    sample = materialised(sample.select(F.col("label").cast("int"), whole_text().alias("text")).withColumn("aside", aside))
+    if sample.select("aside", "label").distinct().count() < 4:
+        return None
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            windows = [training_windows(text.as_py() or "").tobytes() for text in batch.column(1)]
+            windows = [training_windows(text.as_py()).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(windows, pa.binary())], ["label", "windows"])
 
-    found = sample.select(F.col("label").cast("int"), "text").mapInArrow(batches, "label int, windows binary").collect()
+    found = sample.filter("not aside").select("label", "text").mapInArrow(cut, "label int, windows binary").collect()
     # Sorted first, so that the order in which tasks end makes no difference.
     rows = sorted((bytes(r.windows), r.label) for r in found)
+    del found
     shuffled = np.random.default_rng(1).permutation(len(rows))
-    return fit([(rows[i][1], np.frombuffer(rows[i][0], np.int32).reshape(-1, WINDOW, FEATURES)) for i in shuffled])
+    network = fit([(rows[i][1], np.frombuffer(rows[i][0], np.int32).reshape(-1, WINDOW, FEATURES)) for i in shuffled])
+    return ToxicityModel(network, *fitted_curve(network, sample.filter("aside")))
+
+
+def fitted_curve(network: WindowNetwork, aside: DataFrame) -> tuple[float, float]:
+    """The logistic curve for the worst of all windows of (label, text) rows; texts without words say nothing."""
+    shared = aside.sparkSession.sparkContext.broadcast(ToxicityModel(network))
+
+    def scored(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            texts = batch.column(1).to_pylist()
+            logits = np.concatenate([shared.value.worst_logits(texts[a:b]) for a, b in text_chunks(texts)] or [np.zeros(0)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(logits, pa.float64())], ["label", "logit"])
+
+    found = aside.select("label", "text").mapInArrow(scored, "label int, logit double").collect()
+    logits, labels = np.array(sorted((r.logit, r.label) for r in found if np.isfinite(r.logit))).reshape(-1, 2).T
+    return logistic_curve(logits, labels)
 
 
 def toxicity_score(model: ToxicityModel | None, spark: SparkSession, text: Column) -> Column:

@@ -3,9 +3,9 @@ import random
 import numpy as np
 import pytest
 
-from annalist.llm import window_network
-from annalist.llm.toxicity import scored, without_toxic
-from annalist.llm.window_network import FEATURES, WINDOW, WindowNetwork, window_starts
+from annalist.llm import toxicity, window_network
+from annalist.llm.toxicity import scored, trained, without_toxic
+from annalist.llm.window_network import FEATURES, WINDOW, WindowNetwork, logistic, window_starts
 from tests.llm.helpers import no_documents, odd_documents
 
 
@@ -67,6 +67,16 @@ def test_held_out_documents_are_told_apart(spark):
     assert kept.columns == docs.columns and kept.count() == sum(1 - r.predicted for r in got)
 
 
+def test_the_curve_is_fitted_to_scores_over_all_windows(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(toxicity, "logistic_curve", lambda logits, labels: fitted.extend(logits) or (1.0, 0.0))
+    draw = random.Random(6)
+    texts = [" ".join(f"w{draw.randrange(300)}" for _ in range(2_000)) for _ in range(80)]
+    model = trained(spark.createDataFrame([(i % 2, text) for i, text in enumerate(texts)], "label int, text string"))
+    scores = model.scores(texts)
+    assert len(fitted) >= 8 and all(np.abs(scores - logistic(x)).min() < 1e-5 for x in fitted)
+
+
 def test_no_rows_and_no_labels(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert scored(no_documents(spark), none, fold=1, of=3).count() == 0
