@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from annalist.llm.common import materialised, read_table, text_chunks, whole_text
 from annalist.llm.labelled import in_fold, training_sample
-from annalist.llm.window_network import BUCKETS, FEATURES, STRIDE, WINDOW, WindowNetwork, logistic, window_starts, word_features
+from annalist.llm.window_network import BUCKETS, FEATURES, STRIDE, WINDOW, WindowNetwork, logistic, text_words, window_starts, word_features
 
 #: Most training documents of class 0 and of class 1, and most windows of each that the network learns from.
 MOST_DOCUMENTS = 4_500, 1_500
@@ -71,8 +71,8 @@ class ToxicityModel:
 
 
 def distinct_neighbours(text: str) -> list[str]:
-    """The lower-case words of a text. A word said many times in a row counts once, or it would drive the network's state ever further."""
-    return [word for word, _ in groupby(text.lower().split())]
+    """The words of a text. A word said many times in a row counts once, or it would drive the network's state ever further."""
+    return [word for word, _ in groupby(text_words(text))]
 
 
 def training_windows(text: str) -> np.ndarray:

@@ -8,6 +8,8 @@ direction, attention weighs the words, and one logit comes out per window.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -19,7 +21,41 @@ BUCKETS = 1 << 18
 WORD_WIDTH, CHAR_WIDTH, STATE = 8, 8, 8
 STARTS, ENDS = (3, 4, 5, 6), (3, 4)
 FEATURES = 1 + len(STARTS) + len(ENDS)
-MARKS = ".,!?;:\"'()[]{}*#%&$|<>-_"
+MARKS = ".,!?;:\"'()[]{}*#%&$|<>-_/\\+=~@^`、。，．！？；：「」『』（）…·–—“”‘’«»¡¿"
+#: Characters of which word_features reads every one.
+MOST_CHARS = max(STARTS) + max(ENDS)
+#: Parts of a longer word: anything with the marks around it, or marks alone.
+PARTS = re.compile("[{0}]{{0,{1}}}[^{0}]+[{0}]{{0,{1}}}|[{0}]{{1,{1}}}".format(re.escape(MARKS), MOST_CHARS))
+#: Scripts written without blanks: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+
+
+def word_pieces(word: str) -> Iterator[str]:
+    """A long word cut at marks, so that ``word_features`` reads every character of the pieces.
+
+    A part of ordinary length stays whole and is followed by its middle; a longer one is
+    cut after every MOST_CHARS characters.
+    """
+    for part in PARTS.findall(word):
+        core = part.strip(MARKS)
+        if len(core) > 2 * MOST_CHARS:
+            yield from (core[i : i + MOST_CHARS] for i in range(0, len(core), MOST_CHARS))
+        else:
+            yield part
+            if len(core) > MOST_CHARS:
+                yield core[max(STARTS) : -max(ENDS)]
+
+
+def text_words(text: str) -> list[str]:
+    """The lower-case words of a text, long ones in pieces.
+
+    In scripts without blanks every character is a word, so that a phrase reads the same
+    wherever it stands.
+    """
+    text = text.lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
+    return [piece for word in text.split() for piece in (word_pieces(word) if len(word) > MOST_CHARS else (word,))]
 
 
 def _prefix_hashes(texts: list[str], widths: tuple[int, ...], salt: int) -> list[np.ndarray]:

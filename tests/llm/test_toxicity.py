@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from annalist.llm import toxicity, window_network
-from annalist.llm.toxicity import scored, trained, without_toxic
-from annalist.llm.window_network import FEATURES, WINDOW, WindowNetwork, logistic, window_starts
+from annalist.llm.toxicity import distinct_neighbours, scored, trained, without_toxic
+from annalist.llm.window_network import FEATURES, WINDOW, WindowNetwork, logistic, window_starts, word_features
 from tests.llm.helpers import no_documents, odd_documents
 
 
@@ -16,6 +16,26 @@ def test_windows_cover_every_word_and_overlap():
         assert all(b - a < WINDOW for a, b in zip(starts, starts[1:]))
 
 
+@pytest.mark.parametrize("length", [11, 17, 20, 21, 78])
+def test_every_character_of_a_long_word_is_read(length):
+    word = ("abcdefghijklmnopqrstuvwxyz" * 3)[:length]
+
+    def groups(text):
+        return word_features(distinct_neighbours(text))[:, 1:].tolist()
+
+    assert all(groups(word[:i] + "é" + word[i + 1 :]) != groups(word) for i in range(len(word)))
+
+
+@pytest.mark.parametrize("text, part", [
+    ("some,words/joined/zorgu,by(marks)", "zorgu"),  # a made-up insult
+    ("今天天气很好，我们去公园散步吧", "公园"),
+    ("วันนี้อากาศดีมากเราไปเดินเล่น", "อากาศ"),
+])
+def test_a_part_of_text_without_blanks_reads_as_it_does_alone(text, part):
+    whole, own = (word_features(distinct_neighbours(x)).tolist() for x in (text, part))
+    assert any(whole[i : i + len(own)] == own for i in range(len(whole)))
+
+
 @pytest.mark.parametrize("name", ["input", "state", "shift", "attention", "out", "bias"])
 def test_gradients_match_differences(name, monkeypatch):
     monkeypatch.setattr(window_network, "BUCKETS", 50)
