@@ -16,13 +16,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
+from annalist.llm.byte_bpe import encode, encoding
 from annalist.llm.common import read_table
 
-#: How byte-level BPE vocabularies of this family split a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Rows per output batch.
 BATCH_ROWS = 100_000
 
@@ -32,13 +30,13 @@ class SpanTokenizer:
 
     def __init__(self, ranks: bytes):
         tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
+        self.encoding = encoding(tokens)
         self.lengths = np.zeros(max(tokens.values()) + 1, np.int64)
         self.lengths[list(tokens.values())] = [len(token) for token in tokens]
 
     def starts(self, text: str) -> np.ndarray:
         """The byte at which each token of the text starts."""
-        lengths = self.lengths[self.encoding.encode_ordinary(text)]
+        lengths = self.lengths[encode(self.encoding, text)]
         return np.cumsum(lengths) - lengths
 
 
@@ -67,8 +65,8 @@ def section_tokens(docs: DataFrame, ranks_path: str, border: str = "\n") -> Data
     """doc_id, section (its number from 0), start and n_chars (in characters) and n_tokens.
 
     ``ranks_path`` names a vocabulary file of base64 tokens and ranks. A NULL or empty
-    text has one empty section without tokens, so no document is missing. Repeated rows
-    give repeated sections. No rows give no rows.
+    text has one empty section without tokens, so no document is missing. Texts and runs
+    of blanks may have any length. Repeated rows give repeated sections. No rows give no rows.
     """
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())

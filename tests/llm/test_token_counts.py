@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from annalist.llm import byte_bpe
 from annalist.llm.token_counts import SpanTokenizer, count_tokens, section_tokens
 from tests.llm.helpers import no_documents, odd_documents
 
@@ -46,3 +47,15 @@ def test_every_document_has_its_sections(spark, tokenizer):
 
 def test_no_rows(spark):
     assert section_tokens(no_documents(spark), RANKS).count() == 0
+
+
+@pytest.mark.parametrize("blanks", [" ", "\n", " \n\t", "\r\n", "\u3000\xa0 "])
+def test_long_runs_of_blanks(tokenizer, monkeypatch, blanks):
+    for text in (blanks * 3_000_000, f"a{blanks * 3_000_000}b"):
+        chars, tokens = count_tokens(tokenizer, text, "\n")
+        assert chars.sum() == len(text) and tokens.sum() > 0
+    # Cutting at much shorter runs, which the tokenizer can still encode whole, changes no token.
+    monkeypatch.setattr(byte_bpe, "LONG_RUN", 2)
+    monkeypatch.setattr(byte_bpe, "BLANKS", byte_bpe.re.compile(r"[^\S\x1c-\x1f]{2,}"))
+    for text in (blanks * 300, f"a{blanks * 300}b{blanks * 3}1{blanks}{blanks}.{blanks}\x1c{blanks * 2}", f"{blanks * 5}é"):
+        assert byte_bpe.encode(tokenizer.encoding, text) == tokenizer.encoding.encode_ordinary(text)
