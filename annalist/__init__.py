@@ -9,6 +9,6 @@ and allowed values before each load.
 
 from annalist.spec import CUSTOMERS, EntitySpec
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = ["CUSTOMERS", "EntitySpec", "__version__"]

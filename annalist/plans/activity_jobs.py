@@ -28,7 +28,7 @@ def _conform_facts(df: DataFrame) -> DataFrame:
 def fiscal_facts_from_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly facts per customer rolled up from the activity feed, stored partitioned by year."""
     target = table_location(spark, source_dir, "activity_facts")
-    write_partitions(_conform_facts(facts_from_activity(read_activity(spark, source_dir))), target, ["fiscal_period"])
+    write_partitions(_conform_facts(facts_from_activity(read_activity(spark, source_dir))), target, ["fiscal_period"], whole=True)
     return spark.read.parquet(target).select(*FACT_COLUMNS_NO_RECEIPT)
 
 
@@ -43,7 +43,9 @@ def activity_to_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = fiscal_facts_from_activity(spark, source_dir)
     snap_target = table_location(spark, source_dir, "activity_snapshots")
     snaps = cum.build_snapshots(facts, spec)
-    checked_write(snaps, snap_target, SNAPSHOT_SCHEMA, SNAPSHOT_KEY, ["current_fiscal_year"], spec.band, spec.bands)
+    checked_write(
+        snaps, snap_target, SNAPSHOT_SCHEMA, SNAPSHOT_KEY, ["current_fiscal_year"], spec.band, spec.bands, whole=True
+    )
     states = built_states(read_table(spark, snap_target, SNAPSHOT_SCHEMA), spec, upto=2022)
     dim_target = table_location(spark, source_dir, "activity_dimension")
     checked_write(backfill(states, 2022, spec), dim_target, SCD_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"], spec.band, spec.bands)

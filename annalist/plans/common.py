@@ -12,18 +12,9 @@ from annalist.sources import read_bands
 from annalist.spec import CUSTOMERS, EntitySpec
 
 
-_BANDS: dict[tuple[str, str], tuple] = {}
-
-
 def customer_spec(spark: SparkSession, source_dir: str, first: int = 1996, last: int = 2022) -> EntitySpec:
-    """The customer model with band labels and thresholds from the stored bands table.
-
-    The bands table is read once per application and source folder.
-    """
-    cache_key = (spark.sparkContext.applicationId, source_dir)
-    if cache_key not in _BANDS:
-        _BANDS[cache_key] = bands_from_table(read_bands(spark, source_dir))
-    return replace(CUSTOMERS, bands=_BANDS[cache_key]).with_range(first, last)
+    """The customer model with band labels and thresholds as the stored bands table has them now."""
+    return replace(CUSTOMERS, bands=bands_from_table(read_bands(spark, source_dir))).with_range(first, last)
 
 
 def table_location(spark: SparkSession, source_dir: str, name: str) -> str:

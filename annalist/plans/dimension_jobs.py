@@ -11,7 +11,7 @@ from annalist.operators.changes import snapshot_states
 from annalist.operators.cumulative import rebuilt_from_history
 from annalist.operators.quality import domain_violations, key_violations, range_violations
 from annalist.plans.common import customer_spec, table_location
-from annalist.plans.store import checked_write, cut_lineage, ledger_steps, read_table, record_step, write_table
+from annalist.plans.store import checked_write, cut_lineage, fingerprint, ledger_steps, read_table, record_step, write_table
 from annalist.sources import read_scd, read_snapshots
 from annalist.spec import SCD_SCHEMA, EntitySpec
 
@@ -81,12 +81,16 @@ def load_increment(
     target: str,
     quarantine_target: str,
     null_safe: bool = True,
+    whole: bool = False,
 ) -> DataFrame:
-    """Compute vintage ``vintage + 1``, report quarantined keys, check its key and replace its partition."""
+    """Compute vintage ``vintage + 1``, report quarantined keys, check its key and replace its partition.
+
+    With ``whole`` the target keeps no other partition.
+    """
     frame = cut_lineage(scd2.increment_frame(prior, snapshots, vintage, spec))
     write_table(scd2.increment_quarantine(frame, spec), quarantine_target)
     rows = scd2.increment_from_frame(frame, vintage, spec, null_safe)
-    checked_write(rows, target, SCD_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"], spec.band, spec.bands)
+    checked_write(rows, target, SCD_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"], spec.band, spec.bands, whole=whole)
     return read_table(spark, target, SCD_SCHEMA).where(F.col("current_fiscal_year") == vintage + 1)
 
 
@@ -114,21 +118,24 @@ def scd2_roll_forward(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored vintage 2020 brought to vintage 2022 by two yearly increments.
 
     Each produced vintage is its own partition, recorded in a ledger; a rerun
-    resumes after the last one written.
+    resumes after the last one written, or starts anew if the stored rows that
+    the increments read have changed since.
     """
     spec = customer_spec(spark, source_dir)
     target = table_location(spark, source_dir, "rolled_dimension")
     rows_path = f"{target}/rows"
     ledger = f"{target}/_ledger"
     snaps = read_snapshots(spark, source_dir)
-    done = set(ledger_steps(spark, ledger))
+    read = [read_scd(spark, source_dir).where("current_fiscal_year = 2020"), snaps.where("current_fiscal_year in (2021, 2022)")]
+    inputs = fingerprint(*read, settings=spec.bands)
+    done = set(ledger_steps(spark, ledger, inputs))
     for vintage in (2020, 2021):
         nxt = vintage + 1
         if nxt in done:
             continue
         prior = read_scd(spark, source_dir) if vintage == 2020 else read_table(spark, rows_path, SCD_SCHEMA)
-        load_increment(spark, prior, snaps, vintage, spec, rows_path, f"{target}/quarantine_{nxt}")
-        record_step(spark, ledger, nxt)
+        load_increment(spark, prior, snaps, vintage, spec, rows_path, f"{target}/quarantine_{nxt}", whole=vintage == 2020)
+        record_step(spark, ledger, nxt, inputs)
     return read_table(spark, rows_path, SCD_SCHEMA).where(F.col("current_fiscal_year") == 2022)
 
 

@@ -25,6 +25,7 @@ from annalist.plans.store import (
     checked_write,
     conform,
     cut_lineage,
+    fingerprint,
     ledger_steps,
     read_table,
     record_step,
@@ -114,7 +115,8 @@ def fact_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     quarantine_path = table_location(spark, source_dir, "fact_feed_quarantine")
     accepted_path = table_location(spark, source_dir, "fact_feed_accepted")
     write_table(checked.where(F.col("reason").isNotNull()), quarantine_path)
-    write_partitions(conform(checked.where(F.col("reason").isNull()), FACT_SCHEMA), accepted_path, ["fiscal_period"])
+    accepted = conform(checked.where(F.col("reason").isNull()), FACT_SCHEMA)
+    write_partitions(accepted, accepted_path, ["fiscal_period"], whole=True)
     return spark.read.parquet(quarantine_path).select("customer_id", "fiscal_period", "received_at", "reason")
 
 
@@ -137,7 +139,9 @@ def load_snapshots(
         issues = fact_issues(facts, spec, check_id_format=False, check_range=False, summary=summary)
         write_table(issues.where(F.col("reason").isNotNull()), quarantine_target)
     snaps = cum.build_snapshots(latest_from_summary(summary, facts.columns, spec), spec)
-    checked_write(snaps, target, SNAPSHOT_SCHEMA, SNAPSHOT_KEY, ["current_fiscal_year"], spec.band, spec.bands)
+    checked_write(
+        snaps, target, SNAPSHOT_SCHEMA, SNAPSHOT_KEY, ["current_fiscal_year"], spec.band, spec.bands, whole=True
+    )
     return read_table(spark, target, SNAPSHOT_SCHEMA)
 
 
@@ -153,15 +157,20 @@ def customer_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def roll_snapshots_forward(spark: SparkSession, clean: DataFrame, spec: EntitySpec, target: str) -> DataFrame:
+def roll_snapshots_forward(
+    spark: SparkSession, clean: DataFrame, spec: EntitySpec, target: str, inputs: str | None = None
+) -> DataFrame:
     """Build the snapshot table one period at a time, each from the previous stored period.
 
     Each period's partition is written (and recorded in the ledger) before
     the next is computed, so a rerun after a stop resumes after the last
-    written period. Descriptive columns only ever see facts up to the period.
+    written period. It starts anew if the facts or bands have changed since;
+    ``inputs`` is their fingerprint if the caller has it. Descriptive columns
+    only ever see facts up to the period.
     """
     ledger = f"{target}/_ledger"
-    done = set(ledger_steps(spark, ledger))
+    inputs = inputs or fingerprint(clean, settings=spec.bands)
+    done = set(ledger_steps(spark, ledger, inputs))
     for year in range(spec.first_period, spec.last_period + 1):
         if year in done:
             continue
@@ -170,8 +179,9 @@ def roll_snapshots_forward(spark: SparkSession, clean: DataFrame, spec: EntitySp
         else:
             previous = read_table(spark, f"{target}/rows", SNAPSHOT_SCHEMA).where(F.col(spec.snapshot_period) == year - 1)
         rows = cum.next_snapshot_year(previous, clean.where(F.col(spec.period) == year), year, spec)
-        write_partitions(conform(rows, SNAPSHOT_SCHEMA), f"{target}/rows", [spec.snapshot_period])
-        record_step(spark, ledger, year)
+        first = year == spec.first_period  # of a new run, so that nothing of an earlier one stays
+        write_partitions(conform(rows, SNAPSHOT_SCHEMA), f"{target}/rows", [spec.snapshot_period], whole=first)
+        record_step(spark, ledger, year, inputs)
     return read_table(spark, f"{target}/rows", SNAPSHOT_SCHEMA)
 
 
@@ -183,12 +193,13 @@ def cumulative_roll_forward(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     spec = customer_spec(spark, source_dir)
     target = table_location(spark, source_dir, "rolled_snapshots")
-    facts_path = f"{target}/clean_facts"
-    if -1 not in ledger_steps(spark, f"{target}/_ledger"):
-        write_partitions(conform(_clean(spark, source_dir), FACT_SCHEMA), facts_path, [spec.period])
-        record_step(spark, f"{target}/_ledger", -1)
+    facts_path, ledger = f"{target}/clean_facts", f"{target}/_ledger"
+    inputs = fingerprint(read_facts(spark, source_dir), settings=spec.bands)
+    if -1 not in ledger_steps(spark, ledger, inputs):
+        write_partitions(conform(_clean(spark, source_dir), FACT_SCHEMA), facts_path, [spec.period], whole=True)
+        record_step(spark, ledger, -1, inputs)
     clean = read_table(spark, facts_path, FACT_SCHEMA)
-    return roll_snapshots_forward(spark, clean, spec, target)
+    return roll_snapshots_forward(spark, clean, spec, target, inputs)
 
 
 def extend_snapshots(
@@ -231,8 +242,8 @@ def late_fact_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A customer's snapshot rows depend only on its own facts, so only
     customers with a late fact are rebuilt, once without and once with their
-    late facts. The snapshot table built without late facts is stored first
-    (when it is not there yet). Then only the year partitions holding a
+    late facts. The snapshot table built without late facts is stored first,
+    unless that was done for the same facts and bands before. Then only the year partitions holding a
     changed row are rewritten: their stored rows minus the late customers',
     plus those customers' rebuilt rows.
     """
@@ -241,11 +252,12 @@ def late_fact_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     received = F.col(spec.received)
     on_time = facts.where(received < F.lit(LATE_CUTOFF))
     target = table_location(spark, source_dir, "restated_snapshots")
-    rows_path = f"{target}/rows"
-    if not ledger_steps(spark, f"{target}/_ledger"):
+    rows_path, ledger = f"{target}/rows", f"{target}/_ledger"
+    inputs = fingerprint(facts, settings=spec.bands)
+    if not ledger_steps(spark, ledger, inputs):
         initial = cum.build_snapshots(latest_facts(on_time, spec), spec)
-        write_partitions(conform(initial, SNAPSHOT_SCHEMA), rows_path, [spec.snapshot_period])
-        record_step(spark, f"{target}/_ledger", 0)
+        write_partitions(conform(initial, SNAPSHOT_SCHEMA), rows_path, [spec.snapshot_period], whole=True)
+        record_step(spark, ledger, 0, inputs)
     late_keys = facts.where(received >= F.lit(LATE_CUTOFF)).where(F.col(spec.key).isNotNull()).select(spec.key).distinct()
     touched = facts.join(late_keys, spec.key, "left_semi")
     before = cum.build_snapshots(latest_facts(touched.where(received < F.lit(LATE_CUTOFF)), spec), spec)
@@ -304,11 +316,13 @@ def load_dimension_chain(
     ``snapshots`` is a snapshot table this library built and stored.
 
     Each vintage is written as its own partition and recorded in the ledger;
-    a rerun resumes from the last written vintage.
+    a rerun resumes from the last written vintage, or starts anew if the
+    snapshots' tracked values or the bands have changed since.
     """
     ledger = f"{target}/_ledger"
     rows_path = f"{target}/rows"
-    done = set(ledger_steps(spark, ledger))
+    inputs = fingerprint(built_states(snapshots, spec), settings=spec.bands)
+    done = set(ledger_steps(spark, ledger, inputs))
     for vintage in range(first_vintage, last_vintage + 1):
         if vintage in done:
             continue
@@ -317,8 +331,17 @@ def load_dimension_chain(
         else:
             prior = read_table(spark, rows_path, SCD_SCHEMA).where(F.col("current_fiscal_year") == vintage - 1)
             rows = increment(prior, snapshots, vintage - 1, spec)
-        checked_write(rows, rows_path, SCD_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"], spec.band, spec.bands)
-        record_step(spark, ledger, vintage)
+        checked_write(
+            rows,
+            rows_path,
+            SCD_SCHEMA,
+            SCD_VINTAGE_KEY,
+            ["current_fiscal_year"],
+            spec.band,
+            spec.bands,
+            whole=vintage == first_vintage,
+        )
+        record_step(spark, ledger, vintage, inputs)
     return read_table(spark, rows_path, SCD_SCHEMA).where(
         F.col("current_fiscal_year").between(first_vintage, last_vintage)
     )

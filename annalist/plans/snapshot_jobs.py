@@ -155,7 +155,7 @@ def snapshot_history_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     rebuilt = rebuilt_from_history(read_snapshots(spark, source_dir), customer_spec(spark, source_dir))
     target = table_location(spark, source_dir, "repaired_snapshots")
-    write_partitions(conform(rebuilt, SNAPSHOT_SCHEMA), target, ["current_fiscal_year"])
+    write_partitions(conform(rebuilt, SNAPSHOT_SCHEMA), target, ["current_fiscal_year"], whole=True)
     return history_repairs(rebuilt)
 
 
@@ -184,7 +184,7 @@ def gate_snapshots(spark: SparkSession, snapshots: DataFrame, spec, target: str,
     bands_n = spark.read.parquet(bands_path).count()
     written = keys_n == 0 and bands_n == 0
     if written:
-        write_partitions(rows, target, ["current_fiscal_year"])
+        write_partitions(rows, target, ["current_fiscal_year"], whole=True)
     return rows.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
         "rows",
         F.lit(keys_n).cast("bigint").alias("repeated_keys"),

@@ -7,14 +7,20 @@ Keys and labels are checked on the checkpoint; nothing is written when a
 check fails. Writes replace only the partitions present in the new data
 (dynamic partition overwrite), so a rerun after a stop leaves the same table.
 
+A load of a whole table also drops the partitions that it no longer has rows for.
+
 A small ledger table next to each multi-step job records the steps already
-written, so a rerun resumes after the last one.
+written and a fingerprint of what they were computed from. A rerun resumes after
+the last step if its inputs are the same, and starts anew if they changed.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
+from itertools import takewhile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,11 +73,12 @@ def checked_write(
     band_column: str | None = None,
     bands: tuple[Band, ...] = (),
     refuse: bool = True,
+    whole: bool = False,
 ) -> LoadReport:
     """Conform, checkpoint, check keys and labels, and write only if both checks pass.
 
     Returns the counts; with ``refuse`` a failed check raises
-    :class:`LoadRefused` after counting.
+    :class:`LoadRefused` after counting. ``whole`` as in :func:`write_partitions`.
     """
     # Rebalancing by the partition columns before the checkpoint gives each
     # write task one partition value; adaptive execution splits a large value
@@ -92,17 +99,16 @@ def checked_write(
     total, repeated, band_count = int(counts["rows"]), int(counts["repeated"]), int(counts["bad"])
     ok = repeated == 0 and band_count == 0
     if ok:
-        write_partitions(rows, path, partition_by, rebalance=False)
+        write_partitions(rows, path, partition_by, rebalance=False, whole=whole)
     elif refuse:
         raise LoadRefused(f"{path}: {repeated} repeated keys, {band_count} invalid labels; nothing written")
     return LoadReport(total, repeated, band_count, ok, bad_keys, bad_bands)
 
 
-load_table = checked_write
-
-
-def write_partitions(df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True) -> None:
-    """Replace the partitions present in ``df``; other partitions stay as they are.
+def write_partitions(
+    df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True, whole: bool = False
+) -> None:
+    """Replace the partitions present in ``df``; other partitions stay as they are unless ``df`` is the ``whole`` table.
 
     With ``rebalance`` the rows are first grouped by the partition columns
     (split into advisory-sized tasks by adaptive execution), so each task
@@ -112,7 +118,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], rebalanc
         df = df.hint("rebalance", *partition_by)
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
@@ -123,24 +129,44 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-LEDGER_SCHEMA = T.StructType([T.StructField("step", T.IntegerType())])
+def fingerprint(*tables: DataFrame, settings: object = "") -> str:
+    """A digest of the tables' rows, in any order, and of ``settings``; one scan without a shuffle per table."""
+    found = [repr(settings)]
+    for table in tables:
+        # As JSON, since a hash of several columns skips NULLs and would not see a value change its column.
+        row = F.xxhash64(F.to_json(F.struct("*")))
+        totals = table.select(row.alias("row")).agg(
+            F.count("row"), F.bit_xor("row"), F.sum(F.col("row").cast("decimal(20,0)"))
+        )
+        found.append(repr(tuple(totals.first())))
+    return hashlib.sha256("|".join(found).encode()).hexdigest()
+
 
+LEDGER_SCHEMA = T.StructType(
+    [T.StructField("number", T.IntegerType()), T.StructField("step", T.IntegerType()), T.StructField("inputs", T.StringType())]
+)
 
-def ledger_steps(spark: SparkSession, ledger_path: str) -> list[int]:
-    """Steps recorded as written in a job's ledger (empty on the first run).
 
-    The ledger holds one row per completed step, so it stays as small as the
-    number of steps.
+def _ledger(spark: SparkSession, ledger_path: str) -> list:
+    """The ledger's rows, latest first (none on the first run).
+
+    It holds one row per completed step, so it stays as small as the number of steps.
     """
     try:
-        rows = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).distinct().collect()
-    except Exception as exc:  # a first run has no ledger yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        rows = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).collect()
+    except AnalysisException as exc:  # a first run has no ledger yet
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return []
         raise
-    return sorted(r["step"] for r in rows)
+    return sorted(rows, key=lambda row: -row.number)
+
+
+def ledger_steps(spark: SparkSession, ledger_path: str, inputs: str) -> list[int]:
+    """Steps written from these inputs since the tables last held anything else."""
+    return sorted(row.step for row in takewhile(lambda row: row.inputs == inputs, _ledger(spark, ledger_path)))
 
 
-def record_step(spark: SparkSession, ledger_path: str, step: int) -> None:
-    """Append one completed step to the ledger, after its partition is written."""
-    spark.createDataFrame([(step,)], LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
+def record_step(spark: SparkSession, ledger_path: str, step: int, inputs: str) -> None:
+    """Append one completed step and the fingerprint of its inputs to the ledger, after its partition is written."""
+    number = len(_ledger(spark, ledger_path))
+    spark.createDataFrame([(number, step, inputs)], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)

@@ -14,6 +14,10 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+#: Keeps the state of streams on disk instead of in the executors' memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "annalist") -> SparkSession:
     """A local session configured like the cluster: UTC, adaptive execution, no UI."""
     return (
@@ -24,6 +28,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")

@@ -131,19 +131,16 @@ ROLLUP_SCHEMA = T.StructType(
 )
 
 
-def rolling_activity(events: DataFrame, replay_delay: str = "7 days") -> DataFrame:
+def rolling_activity(events: DataFrame) -> DataFrame:
     """Yearly roll-up of an activity stream, replays removed.
 
-    Replays repeat their row exactly, receipt time included, so copies are
-    recognised on (activity_id, received_at) under a watermark on the
-    receipt time: the deduplication state is bounded, while the yearly
-    groups keep every event, however late its activity time.
+    There is no watermark: the files of one arrival can come in any order, and a
+    replay any time later, so no event is ever too late to count or to be a
+    copy. The state therefore holds every activity id seen (and nothing else of
+    the event). Keep it in the RocksDB state store, as ``local_session`` does:
+    it lies on the executors' disks, and a micro-batch reads only its own ids.
     """
-    unique = (
-        events.where(F.col("customer_id").isNotNull())
-        .withWatermark("received_at", replay_delay)
-        .dropDuplicates(["activity_id", "received_at"])
-    )
+    unique = events.where(F.col("customer_id").isNotNull()).dropDuplicates(["activity_id"])
     amount = F.col("amount")
     return unique.groupBy("customer_id", utc_year(F.col("activity_ts")).alias("fiscal_period")).agg(
         F.count(F.lit(1)).alias("total_count"),
@@ -178,7 +175,7 @@ def stored_rollup_facts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_activity_rollup(spark: SparkSession, run: StreamRun, replay_delay: str = "7 days") -> DataFrame:
+def stream_activity_rollup(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Keep yearly facts per customer current as activity events arrive."""
     path = f"{run.store}/activity_rollup"
 
@@ -186,7 +183,7 @@ def stream_activity_rollup(spark: SparkSession, run: StreamRun, replay_delay: st
         rows = cut_lineage(conform(batch, ROLLUP_SCHEMA))
         merge_keys(spark, path, ROLLUP_SCHEMA, rows, rows, ["customer_id", "fiscal_period"], run.buckets)
 
-    _drain(rolling_activity(_source(spark, run, ACTIVITY_SCHEMA), replay_delay), run, sink)
+    _drain(rolling_activity(_source(spark, run, ACTIVITY_SCHEMA)), run, sink)
     return stored_rollup_facts(spark, path)
 
 

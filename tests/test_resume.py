@@ -10,7 +10,7 @@ from annalist.operators.cumulative import build_snapshots
 from annalist.operators.facts import latest_facts
 from annalist.plans import dimension_jobs
 from annalist.plans.fact_jobs import load_dimension_chain, roll_snapshots_forward
-from annalist.plans.store import ledger_steps
+from annalist.plans.store import fingerprint, ledger_steps
 from annalist.spec import CUSTOMERS
 from tests.conftest import data_dir
 from tests.fixtures import golden_facts
@@ -25,10 +25,11 @@ def test_roll_forward_resumes_after_a_stop(spark):
     clean = latest_facts(golden_facts(spark), full_spec)
     target = tempfile.mkdtemp(prefix="annalist-roll-")
     # A run stopped after 2020: only the first two years were written.
+    inputs = fingerprint(clean, settings=full_spec.bands)
     roll_snapshots_forward(spark, clean, full_spec.with_range(2019, 2020), target)
-    assert ledger_steps(spark, f"{target}/_ledger") == [2019, 2020]
+    assert ledger_steps(spark, f"{target}/_ledger", inputs) == [2019, 2020]
     resumed = roll_snapshots_forward(spark, clean, full_spec, target)
-    assert ledger_steps(spark, f"{target}/_ledger") == [2019, 2020, 2021, 2022]
+    assert ledger_steps(spark, f"{target}/_ledger", inputs) == [2019, 2020, 2021, 2022]
     assert _rows(resumed) == _rows(build_snapshots(clean, full_spec))
 
 
@@ -38,7 +39,8 @@ def test_dimension_chain_resumes_after_a_stop(spark):
     target = tempfile.mkdtemp(prefix="annalist-chain-")
     first = load_dimension_chain(spark, snaps, 2020, 2020, spec, target)
     both = load_dimension_chain(spark, snaps, 2020, 2022, spec, target)
-    assert ledger_steps(spark, f"{target}/_ledger") == [2020, 2021, 2022]
+    inputs = fingerprint(built_states(snaps, spec), settings=spec.bands)
+    assert ledger_steps(spark, f"{target}/_ledger", inputs) == [2020, 2021, 2022]
     assert _rows(both.where(F.col("current_fiscal_year") == 2020)) == _rows(first)
     want = scd2.backfill(built_states(snaps, spec, upto=2022), 2022, spec)
     assert _rows(both.where(F.col("current_fiscal_year") == 2022)) == _rows(want)
