@@ -31,9 +31,14 @@ def plain_differs(pairs: list[tuple[Column, Column]]) -> Column:
     return reduce(lambda acc, p: acc | F.coalesce(p[0] != p[1], F.lit(False)), pairs, F.lit(False))
 
 
+def utc_day(ts: Column) -> Column:
+    """Days from 1970-01-01 to an instant's day in UTC, whatever the session time zone."""
+    return F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int")
+
+
 def utc_year(ts: Column) -> Column:
     """Calendar year of an instant in UTC, whatever the session time zone."""
-    return F.year(F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int")))
+    return F.year(F.date_from_unix_date(utc_day(ts)))
 
 
 def valid_customer_id(col: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from annalist.functions.bands import band_of, invalid_label
 from annalist.functions.columns import valid_customer_id
+from annalist.operators.ranges import interval_join
 from annalist.spec import CUSTOMERS, SCD_COLUMNS, Band, EntitySpec
 
 START = "start_fiscal_year"
@@ -54,11 +55,10 @@ def domain_violations(df: DataFrame, column: str, bands: tuple[Band, ...], keep:
 def range_violations(scd: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
     """Impossible ranges, and unordered pairs of rows of one key and vintage sharing a period.
 
-    Rows are made distinct first. Pairs are found by an equi-join of each
-    row's covered periods with the other rows' start periods on (key,
-    vintage, period): rows that share no period are never compared, and a
-    key with many rows is spread over its periods instead of forming one
-    all-pairs group.
+    Rows are made distinct first. Pairs are found by an interval join of each
+    row's range with the other rows' starts: rows that share no period are
+    never compared, a key with many rows is spread over blocks of periods, and
+    a range of any width costs a few rows.
     """
     tracked = spec.tracked_columns()
     rows = scd.select(*SCD_COLUMNS).dropDuplicates()
@@ -73,27 +73,14 @@ def range_violations(scd: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
     )
     ident = F.struct(F.col(START), F.col(END), *[F.col(c) for c in tracked])
     valid = rows.where(F.col(START) <= F.col(END))
-    # Two ranges overlap exactly when one starts inside the other, so each
-    # row's covered periods meet only the other rows' start periods: a pair is
+    # Two ranges overlap exactly when one starts inside the other, so a pair is
     # found once or twice, never once per shared period.
-    covered = valid.select(
-        spec.key, VINTAGE, ident.alias("_r"), F.explode(F.sequence(F.col(START), F.col(END))).alias("_y")
-    ).alias("a")
-    starts = valid.select(spec.key, VINTAGE, ident.alias("_r"), F.col(START).alias("_y")).alias("b")
+    ranges = valid.select(spec.key, VINTAGE, ident.alias("_r"), START, END)
+    starts = valid.select(spec.key, VINTAGE, ident.alias("_other"), F.col(START).alias("_from"))
     pairs = (
-        covered.join(
-            starts,
-            (F.col(f"a.{spec.key}") == F.col(f"b.{spec.key}"))
-            & (F.col(f"a.{VINTAGE}") == F.col(f"b.{VINTAGE}"))
-            & (F.col("a._y") == F.col("b._y"))
-            & (F.col("a._r") != F.col("b._r")),
-        )
-        .select(
-            F.col(f"a.{spec.key}").alias(spec.key),
-            F.col(f"a.{VINTAGE}").alias(VINTAGE),
-            F.least(F.col("a._r"), F.col("b._r")).alias("_lo"),
-            F.greatest(F.col("a._r"), F.col("b._r")).alias("_hi"),
-        )
+        interval_join(starts, ranges, [spec.key, VINTAGE], "_from", START, END)
+        .where(F.col("_r") != F.col("_other"))
+        .select(spec.key, VINTAGE, F.least("_r", "_other").alias("_lo"), F.greatest("_r", "_other").alias("_hi"))
         .dropDuplicates()
     )
     overlap = pairs.select(

@@ -284,15 +284,27 @@ def expand_years(scd: DataFrame, vintage: int, spec: EntitySpec = CUSTOMERS) ->
     )
 
 
+def _years_within(years: tuple[int, int]) -> Column:
+    """One row per period of a dimension row inside ``years``; none where it has no such period.
+
+    Cut this way, a row whose end is absurdly late costs no more than others.
+    """
+    first, last = F.greatest(F.col(START), F.lit(years[0])), F.least(F.col(END), F.lit(years[1]))
+    return F.explode(F.when((F.col(START) <= F.col(END)) & (first <= last), F.sequence(first, last)))
+
+
 def point_in_time(
     events: DataFrame,
     scd: DataFrame,
     vintage: int,
+    years: tuple[int, int],
     spec: EntitySpec = CUSTOMERS,
     year: str = "fiscal_year",
 ) -> DataFrame:
     """Each event beside the dimension rows of ``vintage`` in force for its key in ``year``.
 
+    ``years`` are the first and last period in which an event can lie.
+
     The dimension is expanded to (key, period) rows, so the range condition
     becomes an equi-join on (key, period): a key holding a large share of the
     events is spread over its periods, and adaptive execution can split what
@@ -305,14 +317,8 @@ def point_in_time(
     # after it rests on their measured size, not on an estimate that cannot
     # see the expansion.
     dim = (
-        scd.where((F.col(VINTAGE) == vintage) & (F.col(START) <= F.col(END)))
-        .select(
-            F.col(spec.key).alias("_dk"),
-            F.explode(F.sequence(F.col(START), F.col(END))).alias("_dy"),
-            *tracked,
-            START,
-            END,
-        )
+        scd.where(F.col(VINTAGE) == vintage)
+        .select(F.col(spec.key).alias("_dk"), _years_within(years).alias("_dy"), *tracked, START, END)
         .dropDuplicates()
         .drop(END)
     )
@@ -320,25 +326,21 @@ def point_in_time(
     return joined.select(*events.columns, *tracked, START)
 
 
-def newest_point_in_time(events: DataFrame, scd: DataFrame, spec: EntitySpec = CUSTOMERS, year: str = "fiscal_year") -> DataFrame:
+def newest_point_in_time(
+    events: DataFrame, scd: DataFrame, years: tuple[int, int], spec: EntitySpec = CUSTOMERS, year: str = "fiscal_year"
+) -> DataFrame:
     """Each event beside the dimension rows in force for its key in ``year``, from the newest vintage covering it.
 
     Which vintage is newest depends only on key and period, so it is chosen on
     the expanded dimension, whose partitioning the join then reuses. Several
     rows of that vintage covering the period all count. Events that no row
-    covers keep one row with NULL dimension columns.
+    covers keep one row with NULL dimension columns. ``years`` as in :func:`point_in_time`.
     """
     values = [*spec.tracked_columns(), START]
     covered = (
         scd.select(*SCD_COLUMNS)
         .dropDuplicates()
-        .where(F.col(START) <= F.col(END))
-        .select(
-            F.col(spec.key).alias("_dk"),
-            F.explode(F.sequence(F.col(START), F.col(END))).alias("_dy"),
-            F.col(VINTAGE).alias("vintage"),
-            *values,
-        )
+        .select(F.col(spec.key).alias("_dk"), _years_within(years).alias("_dy"), F.col(VINTAGE).alias("vintage"), *values)
     )
     newest = F.max("vintage").over(Window.partitionBy("_dk", "_dy"))
     dim = covered.withColumn("_newest", newest).where(F.col("vintage") == F.col("_newest"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from annalist.functions.columns import utc_year
 from annalist.operators import cumulative as cum
 from annalist.operators.changes import built_states
 from annalist.operators.quality import id_and_replay_issues
+from annalist.operators.arrivals import active_base, arrival_triangle, in_transit
 from annalist.operators.rollup import facts_from_activity, facts_from_orders
 from annalist.operators.scd2 import backfill, increment, newest_point_in_time, point_in_time
 from annalist.plans.common import customer_spec, table_location
@@ -57,15 +60,23 @@ def _activities(spark: SparkSession, source_dir: str) -> DataFrame:
     return events.select("activity_id", "customer_id", utc_year(F.col("activity_ts")).alias("fiscal_year"), "amount")
 
 
+def _activity_years(spark: SparkSession, source_dir: str) -> tuple[int, int]:
+    """The first and last calendar year with an activity, from one column of the feed; an empty feed has none."""
+    times = read_activity(spark, source_dir).agg(F.min("activity_ts").alias("first"), F.max("activity_ts").alias("last"))
+    first, last = times.select(utc_year(F.col("first")), utc_year(F.col("last"))).first()
+    return (1, 0) if first is None else (first, last)
+
+
 def scd2_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each activity beside the vintage-2021 dimension rows in force for its customer that year."""
-    return point_in_time(_activities(spark, source_dir), read_scd(spark, source_dir), 2021)
+    years = _activity_years(spark, source_dir)
+    return point_in_time(_activities(spark, source_dir), read_scd(spark, source_dir), 2021, years)
 
 
 def scd2_point_in_time_vintage_choice(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each activity beside the dimension rows in force that year, from the newest stored or archived vintage covering it."""
     scd = read_scd(spark, source_dir).unionByName(read_scd(spark, source_dir, "scd_archive"))
-    return newest_point_in_time(_activities(spark, source_dir), scd)
+    return newest_point_in_time(_activities(spark, source_dir), scd, _activity_years(spark, source_dir))
 
 
 def amount_by_band_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,3 +143,18 @@ def orders_scd2_increment(spark: SparkSession, source_dir: str) -> DataFrame:
     prior = read_table(spark, target, SCD_SCHEMA).where(F.col("current_fiscal_year") == 2000)
     checked_write(increment(prior, snaps, 2000, spec), target, SCD_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"], spec.band, spec.bands)
     return read_table(spark, target, SCD_SCHEMA).where(F.col("current_fiscal_year") == 2001)
+
+
+def activity_in_transit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day from 1996 to 2022, the activities that had happened but not yet arrived at its end, and their amount."""
+    return in_transit(read_activity(spark, source_dir), date(1996, 1, 1), date(2022, 12, 31))
+
+
+def activity_arrival_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fiscal year and years after it, how much of its activity had arrived by then: when can a year be loaded?"""
+    return arrival_triangle(read_activity(spark, source_dir))
+
+
+def active_base_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month from 1996 to 2022, the customers active in the twelve months up to it, and those gained and lost."""
+    return active_base(read_activity(spark, source_dir), date(1996, 1, 1), date(2022, 12, 1))
