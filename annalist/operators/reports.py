@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from annalist.functions.bands import band_of
 from annalist.operators.changes import streak_summary
+from annalist.operators.cumulative import period_series
 from annalist.spec import CUSTOMERS, MEASURE, EntitySpec
 
 
@@ -155,6 +156,52 @@ def cohort_retention(snapshots: DataFrame, last: int, spec: EntitySpec = CUSTOME
     return rows.withColumn("retention_rate", F.col("active_customers") / F.col("cohort_customers"))
 
 
+def keys_per_period(facts: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """Every period of the spec's range once, with its number of distinct keys in the facts (0 if it has none)."""
+    counts = facts.where(F.col(spec.key).isNotNull()).select(spec.period, spec.key).distinct().groupBy(spec.period).count()
+    periods = period_series(facts.sparkSession, spec.first_period, spec.last_period, spec.period)
+    return periods.join(counts, spec.period, "left").select(spec.period, F.coalesce("count", F.lit(0)).alias("customers"))
+
+
+def activity_survival(snapshots: DataFrame, last: int, spec: EntitySpec = CUSTOMERS) -> DataFrame:
+    """Per starting band, the share of keys still active without a break after each number of periods (Kaplan-Meier).
+
+    A key's stay starts with its first active period. Stays that reach ``last`` are
+    censored: how long they will go on isn't known. Active periods and the starting band
+    come from the histories.
+    """
+    entries = snapshots.select(spec.key, F.explode(spec.history).alias("_e")).select(
+        spec.key, F.col("_e")[spec.history_period].alias("_year"), F.col("_e")[spec.band_measure].alias("_m")
+    )
+    active = entries.where(F.col("_year") <= last).groupBy(spec.key, "_year").agg(F.max("_m").alias("_m"))
+    by_year = Window.partitionBy(spec.key).orderBy("_year")
+    first = active.withColumn("_since", F.col("_year") - F.row_number().over(by_year) + 1).withColumn("_first", F.min("_year").over(by_year))
+    stays = (
+        first.where(F.col("_since") == F.col("_first"))
+        .groupBy(spec.key)
+        .agg(F.count(F.lit(1)).alias("n"), F.max("_year").alias("_end"), F.min_by("_m", "_year").alias("_m"))
+        .groupBy(band_of(F.col("_m"), spec.bands).alias("start_band"), "n")
+        .agg(F.count_if(F.col("_end") < last).alias("ended"), F.count_if(F.col("_end") == last).alias("censored"))
+    )
+    # One entry per length of stay, so a band's fit in one row.
+    bands = stays.groupBy("start_band").agg(F.collect_list(F.struct("n", "ended", "censored")).alias("stays"))
+    rows = bands.select("*", F.explode(F.sequence(F.lit(1), F.array_max("stays.n").cast("int"))).alias("years"))
+
+    def customers(*fields: str, longer: bool = False):
+        chosen = F.filter("stays", lambda s: s["n"] >= F.col("years") if longer else s["n"] == F.col("years"))
+        return F.aggregate(chosen, F.lit(0).cast("long"), lambda total, s: total + sum(s[f] for f in fields))
+
+    table = rows.select(
+        "start_band",
+        "years",
+        customers("ended", "censored", longer=True).alias("at_risk"),
+        customers("ended").alias("ended"),
+        customers("censored").alias("censored"),
+    )
+    so_far = F.collect_list(1 - F.col("ended") / F.col("at_risk")).over(Window.partitionBy("start_band").orderBy("years"))
+    return table.withColumn("survival", F.aggregate(so_far, F.lit(1.0), lambda product, share: product * share))
+
+
 def snapshot_diff(before: DataFrame, after: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
     """Snapshot rows new, gone or changed between two builds, with key values on both sides."""
     keys = [spec.key, spec.snapshot_period]

@@ -10,10 +10,11 @@ from annalist.operators import scd2
 from annalist.operators.changes import snapshot_states
 from annalist.operators.cumulative import rebuilt_from_history
 from annalist.operators.quality import domain_violations, key_violations, range_violations
+from annalist.operators.vintages import compacted, recovered_history, restored, same_rows
 from annalist.plans.common import customer_spec, table_location
-from annalist.plans.store import checked_write, cut_lineage, fingerprint, ledger_steps, read_table, record_step, write_table
+from annalist.plans.store import LoadRefused, checked_write, cut_lineage, fingerprint, ledger_steps, read_table, record_step, write_partitions, write_table
 from annalist.sources import read_scd, read_snapshots
-from annalist.spec import SCD_SCHEMA, EntitySpec
+from annalist.spec import COMPACTED_SCHEMA, RECOVERED_SCHEMA, SCD_COLUMNS, SCD_SCHEMA, EntitySpec
 
 SCD_VINTAGE_KEY = ["customer_id", "start_fiscal_year", "current_fiscal_year"]
 PRIOR_VINTAGE = 2021
@@ -196,3 +197,29 @@ def scd2_vintage_repair(spark: SparkSession, source_dir: str) -> DataFrame:
 def dimension_snapshot_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year, how far stored dimension vintage 2021 agrees with the stored snapshots up to 2021."""
     return scd2.snapshot_agreement(read_scd(spark, source_dir), read_snapshots(spark, source_dir), PRIOR_VINTAGE)
+
+
+def _all_vintages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_scd(spark, source_dir).unionByName(read_scd(spark, source_dir, "scd_archive"))
+
+
+def scd2_vintage_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All stored and archived vintages as one table without the rows that every vintage repeats, stored by first vintage.
+
+    Nothing is written unless every vintage can be restored from it row by row.
+    """
+    stored = _all_vintages(spark, source_dir)
+    versions = cut_lineage(compacted(stored))
+    if not same_rows(restored(versions), stored.select(*SCD_COLUMNS).distinct()):
+        raise LoadRefused("the compacted table doesn't restore every vintage; nothing written")
+    target = table_location(spark, source_dir, "compacted_vintages")
+    write_partitions(versions, target, ["first_vintage"], whole=True)
+    return read_table(spark, target, COMPACTED_SCHEMA)
+
+
+def scd2_lost_history_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vintage 2021 with the customer-years that yearly increments lost, taken from the newest older vintage that has them."""
+    target = table_location(spark, source_dir, "completed_dimension")
+    rows = recovered_history(_all_vintages(spark, source_dir), PRIOR_VINTAGE)
+    checked_write(rows, target, RECOVERED_SCHEMA, SCD_VINTAGE_KEY, ["current_fiscal_year"])
+    return read_table(spark, target, RECOVERED_SCHEMA).where(F.col("current_fiscal_year") == PRIOR_VINTAGE)

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annalist.operators import cumulative as cum
+from annalist.operators.bitemporal import known_versions
 from annalist.operators.changes import built_states
 from annalist.operators.facts import fact_issues, latest_facts, latest_from_summary, receipt_summary
 from annalist.operators.facts import ordered_facts as sort_facts
 from annalist.operators.quality import key_violations
 from annalist.operators.reports import approx_measure_quantiles as _quantiles
-from annalist.operators.reports import attribute_drift, snapshot_diff
+from annalist.operators.levels import level_changes
+from annalist.operators.reports import attribute_drift, keys_per_period, snapshot_diff
 from annalist.operators.scd2 import attribute_history, backfill, increment, version_changes
 from annalist.plans.common import customer_spec, table_location
 from annalist.plans.store import (
@@ -33,7 +35,7 @@ from annalist.plans.store import (
     write_table,
 )
 from annalist.sources import read_facts, read_snapshots
-from annalist.spec import ATTRIBUTE_HISTORY_SCHEMA, FACT_SCHEMA, SCD_SCHEMA, SNAPSHOT_SCHEMA, EntitySpec
+from annalist.spec import ATTRIBUTE_HISTORY_SCHEMA, BITEMPORAL_SCHEMA, FACT_SCHEMA, SCD_SCHEMA, SNAPSHOT_SCHEMA, EntitySpec
 
 SNAPSHOT_KEY = ["customer_id", "current_fiscal_year"]
 SCD_VINTAGE_KEY = ["customer_id", "start_fiscal_year", "current_fiscal_year"]
@@ -354,3 +356,22 @@ def fact_feed_to_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, read_facts(spark, source_dir), spec, table_location(spark, source_dir, "chain_snapshots")
     )
     return load_dimension_chain(spark, snaps, 2021, 2022, spec, table_location(spark, source_dir, "chain_dimension"))
+
+
+def bitemporal_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dimension as of 2022 with the period in which each version was known, stored by first year."""
+    rows = known_versions(read_facts(spark, source_dir), customer_spec(spark, source_dir))
+    target = table_location(spark, source_dir, "bitemporal_dimension")
+    key = ["customer_id", "start_fiscal_year", "known_from"]
+    checked_write(rows, target, BITEMPORAL_SCHEMA, key, ["start_fiscal_year"], whole=True)
+    return read_table(spark, target, BITEMPORAL_SCHEMA)
+
+
+def period_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fiscal year from 1996 to 2022 with its number of customers in the raw feed, 0 where the feed has none."""
+    return keys_per_period(read_facts(spark, source_dir), customer_spec(spark, source_dir))
+
+
+def measure_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Years in which a customer's measure_1 moved to a lasting new level, with the levels before and after."""
+    return level_changes(_clean(spark, source_dir), customer_spec(spark, source_dir))

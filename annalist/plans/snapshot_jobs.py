@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from annalist.operators import changes, models, reports
 from annalist.operators.quality import domain_violations, gap_report, history_check, key_violations
 from annalist.operators.cumulative import history_repairs, rebuilt_from_history, snapshot_at
+from annalist.operators.paths import frequent_paths, paths
 from annalist.operators.scd2 import backfill
 from annalist.plans.common import customer_spec, table_location
 from annalist.plans.store import (
@@ -240,3 +241,14 @@ def band_threshold_sensitivity(spark: SparkSession, source_dir: str) -> DataFram
     """Per band threshold and shift of -1 or +1, stored snapshot rows whose band would change."""
     spec = customer_spec(spark, source_dir)
     return reports.band_threshold_sensitivity(read_snapshots(spark, source_dir), THRESHOLD_SHIFTS, spec)
+
+
+def inactivity_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per starting band, the share of customers still active without a break after each number of years, up to 2022."""
+    return reports.activity_survival(read_snapshots(spark, source_dir), 2022, customer_spec(spark, source_dir))
+
+
+def frequent_band_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sequences of bands that at least 5% of the customers pass through over the years, with how many do."""
+    spec, states, _ = _states(spark, source_dir)
+    return frequent_paths(paths(states, spec), 5)

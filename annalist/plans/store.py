@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from annalist.functions.bands import invalid_label
 from annalist.operators.quality import key_violations
-from annalist.session import checkpoint_root
+from annalist.session import cut_lineage
 from annalist.spec import Band
 
 
@@ -48,12 +48,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the cluster's shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 @dataclass
 class LoadReport:
     rows: int

@@ -90,6 +90,27 @@ ATTRIBUTE_HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+# Dimension versions with the period in which each was known.
+BITEMPORAL_SCHEMA = T.StructType(
+    [
+        *SCD_SCHEMA.fields[:5],
+        T.StructField("known_from", T.TimestampType()),
+        T.StructField("known_to", T.TimestampType()),
+    ]
+)
+
+# Dimension versions with the run of vintages that hold each; an open run has no end.
+COMPACTED_SCHEMA = T.StructType(
+    [
+        *SCD_SCHEMA.fields[:5],
+        T.StructField("first_vintage", T.IntegerType()),
+        T.StructField("last_vintage", T.IntegerType()),
+    ]
+)
+
+# A vintage completed from older ones.
+RECOVERED_SCHEMA = T.StructType([*SCD_SCHEMA.fields, T.StructField("source_vintage", T.IntegerType())])
+
 # Raw activity events from which yearly facts are rolled up.
 ACTIVITY_SCHEMA = T.StructType(
     [
