@@ -83,7 +83,7 @@ def level_changes(clean: DataFrame, spec: EntitySpec = CUSTOMERS) -> DataFrame:
     values = F.col("_h")["value"]
     penalty = F.lit(PENALTY) * noise(values) * F.log(F.size("_h"))
     ready = history.select(spec.key, "_h", without_odd_ones(values).alias("_v"), penalty.alias("_p"))
-    cut = ready.select(spec.key, "_h", segment_ends(F.col("_v"), F.col("_p")).alias("_ends")).where(F.size("_ends") > 1)
+    cut = ready.select(spec.key, "_h", segment_ends(F.col("_v"), F.col("_p")).alias("_ends"))
 
     def level(end: Column, start: Column) -> Column:
         part = F.slice(values, start + 1, end - start)

@@ -33,7 +33,9 @@ def range_blocks(start: Column, end: Column) -> Column:
         odd = [F.when((low < high) & (x % 2 != 0), block) for x, block in ((low, low), (high, high - 1))]
         return F.transform(F.array_compact(F.array(*odd)), lambda b: F.struct(level.alias("level"), b.alias("block")))
 
-    return F.flatten(F.transform(F.array(*map(F.lit, LEVELS)), at))
+    # No block is longer than the range; one more level allows for the rounding of the logarithm.
+    longest = F.log2(F.greatest(stop - first, F.lit(1))).cast("int") + 1
+    return F.flatten(F.transform(F.sequence(F.lit(0), longest), at))
 
 
 def point_blocks(point: Column, levels: Iterable[int] = LEVELS) -> Column:
