@@ -18,8 +18,10 @@ from annalist.llm.common import WORD, materialised, read_table, small_side, whol
 MOST_REPEATS = 3
 #: Weights of the sources in code point order, repeating; a NULL source comes last.
 WEIGHTS = (1, 2, 3)
-#: Seeds tried per source; the one whose draw lands nearest to the target is used.
+#: Seeds tried per source; the one whose draw lands nearest to the target is used, if that is near.
 SEEDS = 32
+#: Share of the target by which a draw may miss it and still be near.
+NEAR = 0.1
 
 
 def word_count(column: str = "text") -> Column:
@@ -73,7 +75,9 @@ def mixing_plan(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
         .withColumn("fraction", F.col("rate") - F.col("repeats"))
     )
     # With few or very uneven documents one draw can land far from its expectation,
-    # so the same draw is evaluated under several seeds in one pass.
+    # so the same draw is evaluated under several seeds in one pass. If none lands near, as
+    # for a source of one document, the first draw stands: choosing would only round the
+    # fraction, and some documents would never be taken.
     drawn = [F.sum(F.when(_unit(k) < F.col("fraction"), F.col("size")).otherwise(0)).alias(f"draw{k}") for k in range(SEEDS)]
     side = small_side(targets.select(F.col("source").alias("of"), "fraction"))
     draws = sizes.join(side, F.col("source").eqNullSafe(F.col("of"))).groupBy("of").agg(*drawn)
@@ -81,9 +85,10 @@ def mixing_plan(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
         F.struct(F.abs(F.col(f"draw{k}") - F.col("fraction") * F.col("source_size")).alias("by"), F.lit(k).alias("seed"))
         for k in range(SEEDS)
     ]
+    best = F.array_min(F.array(*missed))
     return materialised(
         targets.join(draws, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("seed", F.array_min(F.array(*missed))["seed"])
+        .withColumn("seed", F.when(best["by"] <= NEAR * F.col("target"), best["seed"]).otherwise(0))
         .select("of", "source_size", "target", "repeats", "fraction", "seed")
     )
 

@@ -45,5 +45,13 @@ def test_mix_comes_near_its_targets(spark):
     assert sorted(map(str, whole.select("doc_id").collect())) == sorted(map(str, mixed(docs).select("doc_id").collect()))
 
 
+def test_sources_of_one_document_are_drawn_by_their_fraction(spark):
+    sizes = spark.range(3000).selectExpr("id as doc_id", "lpad(id, 5, '0') as source", "100L as size")
+    taken = with_copies(sizes, mixing_plan(sizes, weights=(1, 2, 6))).selectExpr("plan.*", "copies").collect()
+    for fraction in (1 / 3, 2 / 3):
+        own = [r.copies for r in taken if r.fraction == pytest.approx(fraction)]
+        assert len(own) == 1000 and sum(own) == pytest.approx(1000 * fraction, abs=60)
+
+
 def test_no_rows(spark):
     assert mixed(no_documents(spark)).count() == 0
