@@ -5,7 +5,8 @@ failures are then counted per host (any column that says where a document came
 from). A small host's raw failure rate says little, so the rates are shrunk
 towards the overall rate with a beta prior fitted to the hosts themselves. A host
 that is plainly unlike the others is judged by its own documents, however many
-others there are. The documents of a host whose shrunk rate is too high go with it.
+others there are. The documents of a host whose shrunk rate is too high go with it,
+unless most of them pass.
 """
 
 from __future__ import annotations
@@ -101,6 +102,8 @@ def host_verdicts(measures: DataFrame, most_failing: float = MOST_FAILING) -> Da
     the hosts' rates differ beyond what chance explains (method of moments): hosts
     that are alike give a strong prior, hosts that differ a weak one. Every host
     weighs the same there, whatever its size, but one document alone shows no difference.
+    Where nearly everything fails, a host's shrunk rate is high before it has shown
+    anything, so a host also needs failures in over half of its own documents to go.
     """
     hosts = materialised(
         measures.groupBy("host").agg(
@@ -120,7 +123,9 @@ def host_verdicts(measures: DataFrame, most_failing: float = MOST_FAILING) -> Da
         return pa.array(shrunk_rates(documents.to_numpy(), failures.to_numpy(), mean, strength), pa.float64())
 
     shrunk = F.arrow_udf(rates, "double")("documents", "failures")
-    return hosts.withColumn("shrunk_rate", shrunk).withColumn("rejected", F.col("shrunk_rate") > most_failing)
+    return hosts.withColumn("shrunk_rate", shrunk).withColumn(
+        "rejected", (F.col("shrunk_rate") > most_failing) & (2 * F.col("failures") > F.col("documents"))
+    )
 
 
 def judged(docs: DataFrame, host: str = "source", most_failing: float = MOST_FAILING) -> DataFrame:

@@ -1,10 +1,11 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from annalist.llm.quality_rules import MEASURES, host_verdicts, judged, measure
+from annalist.llm.quality_rules import MEASURES, UNLIKE, host_verdicts, judged, measure, shrunk_rates
 from tests.llm.helpers import no_documents, odd_documents
 
 
@@ -46,5 +47,24 @@ def test_a_bad_host_goes_however_large_the_rest_is(spark, others, hosts):
     assert [host for host, r in got.items() if r.rejected] == [-1]
 
 
+def test_a_good_host_stays_where_nearly_everything_fails(spark):
+    alike = spark.range(20_000).selectExpr("id % 100 as host", "id % 7 > 0 as base_failed")
+    rows = [(-1, False), *[(-2, i > 1) for i in range(4)], *[(-3, True)] * 30]
+    got = {r.host: r.rejected for r in host_verdicts(alike.unionByName(spark.createDataFrame(rows, "host long, base_failed boolean"))).collect()}
+    assert (got[-1], got[-2], got[-3]) == (False, False, True)
+
+
+def test_shrunk_rates_equal_sums_over_the_priors():
+    """The expected rate by summing over a fine grid of possible rates."""
+    rates = (np.arange(200_000) + 0.5) / 200_000
+    mean, strength = 0.3, 12.0
+    alike = rates ** (mean * strength - 1) * (1 - rates) ** ((1 - mean) * strength - 1)
+    prior = (1 - UNLIKE) * alike / alike.sum() + UNLIKE / len(rates)
+    for documents, failures in [(1, 0), (1, 1), (10, 3), (40, 38), (200, 190)]:
+        weight = prior * rates**failures * (1 - rates) ** (documents - failures)
+        got = shrunk_rates(np.array([documents]), np.array([failures]), mean, strength)
+        assert got[0] == pytest.approx((weight * rates).sum() / weight.sum(), abs=1e-4)
+
+
 def test_no_rows(spark):
     assert judged(no_documents(spark)).count() == 0
