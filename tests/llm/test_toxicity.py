@@ -97,6 +97,58 @@ def test_the_curve_is_fitted_to_scores_over_all_windows(spark, monkeypatch):
     assert len(fitted) >= 8 and all(np.abs(scores - logistic(x)).min() < 1e-5 for x in fitted)
 
 
+@pytest.mark.parametrize("toxic", [1, 2, 6])
+def test_few_labels_still_give_a_model(spark, toxic):
+    draw = random.Random(7)
+    rows = [(i < toxic, " ".join(f"w{draw.randrange(40)}" for _ in range(60)) + " zorgu" * (i < toxic)) for i in range(46)]
+    model = trained(spark.createDataFrame([(int(label), text) for label, text in rows], "label int, text string"))
+    scores = model.scores([text for _, text in rows])
+    # A feature of fewer than three documents counts as rare, so one or two toxic ones teach little.
+    assert scores[:toxic].mean() > scores[toxic:].mean() + (0.1 if toxic > 2 else 0)
+
+
+def test_scores_equal_a_plain_network(spark):
+    """Word by word and window by window, with the textbook formulas."""
+    draw, network = np.random.default_rng(4), WindowNetwork()
+    network.vectors[1:] = draw.normal(0, 0.5, network.vectors[1:].shape)
+    layers = {name: x.astype(float) for name, x in network.layers.items()}
+
+    def sigmoid(x):
+        return 1 / (1 + np.exp(-x))
+
+    def plain_logit(words):
+        inputs = []
+        for features in word_features(words):
+            own = network.vectors[features].astype(float)
+            inputs.append(np.r_[own[0], own[1:].mean(0)])
+        states = np.zeros((len(words), 2, 8))
+        for d in (0, 1):
+            state = np.zeros(8)
+            # Backwards, the padding behind a short window is read first.
+            order = list(range(len(words))) if d == 0 else [None] * (WINDOW - len(words)) + list(range(len(words)))[::-1]
+            for t in order:
+                x = (inputs[t] if t is not None else np.zeros(16)) @ layers["input"][d] + layers["shift"][d]
+                h = state @ layers["state"][d]
+                reset, update = sigmoid(x[:8] + h[:8]), sigmoid(x[8:16] + h[8:16])
+                state = (1 - update) * np.tanh(x[16:] + reset * h[16:]) + update * state
+                if t is not None:
+                    states[t, d] = state
+        flat = states.reshape(len(words), 16)
+        weights = np.exp(flat @ layers["attention"])
+        return (weights / weights.sum()) @ flat @ layers["out"] + layers["bias"][0]
+
+    texts = [" ".join(f"w{draw.integers(90)}x" for _ in range(n)) for n in (1, 20, 32, 33, 150)]
+    logits, windows = toxicity.ToxicityModel(network).worst_windows([*texts, ""])
+    assert logits[-1] == -np.inf
+    for text, logit, window in zip(texts, logits, windows):
+        words = distinct_neighbours(text)
+        own = [words[start : start + WINDOW] for start in window_starts(len(words))]
+        want = [plain_logit(w) for w in own]
+        assert logit == pytest.approx(max(want), abs=1e-4)
+        worst = own[int(np.argmax(want))]
+        assert np.array_equal(window[: len(worst)], word_features(worst))
+
+
 def test_no_rows_and_no_labels(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert scored(no_documents(spark), none, fold=1, of=3).count() == 0
