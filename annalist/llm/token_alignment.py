@@ -24,6 +24,8 @@ from annalist.llm.piece_codec import SPACE, PieceCodec
 
 #: Most id pairs whose counts are broadcast together; more are joined one part after the other.
 PAIRS_AT_ONCE = 2_000_000
+#: Most characters of texts that are aligned together (a longer text stands alone).
+BATCH_CHARS = 1_000_000
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, link_a array<int>, link_b array<int>, link_n array<int>"
@@ -141,7 +143,7 @@ def alignments(docs: DataFrame, vocabulary_path: str, model_path: str) -> DataFr
         pair = tokenizer_pair(*(content.value for content in contents))
         for batch in rows:
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            for start, stop in text_chunks(texts):
+            for start, stop in text_chunks(texts, BATCH_CHARS):
                 columns = aligned(pair, texts[start:stop])
                 ids = batch.column(0).slice(start, stop - start)
                 yield pa.RecordBatch.from_arrays([ids, *(pa.array(c) for c in columns.values())], ["doc_id", *columns])
