@@ -35,16 +35,22 @@ class Side:
     """The tokens of one tokenizer as bytes, and their ids as decimal digits."""
 
     def __init__(self, tokens: dict[int, bytes]):
-        self.tokens = tokens
         size = max(tokens) + 1
         self.lengths = np.zeros(size, np.int64)
         self.lengths[list(tokens)] = [len(token) for token in tokens.values()]
+        self.bytes = np.frombuffer(b"".join(tokens.get(i, b"") for i in range(size)), np.uint8)
+        self.starts = np.cumsum(self.lengths) - self.lengths
         digits = np.arange(size).astype("S")
         self.digits = np.zeros((size, digits.itemsize + 1), np.uint8)  # the last place is for a separator
         self.digits[:, :-1] = digits.view(np.uint8).reshape(size, -1)
 
-    def spell(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def spells(self, ids: np.ndarray, data: np.ndarray) -> bool:
+        """Whether the tokens' bytes, joined, are ``data``."""
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        if not len(ids) or ends[-1] != len(data):
+            return not len(ids) and not len(data)
+        return bool((self.bytes[np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(len(data))] == data).all())
 
 
 class TokenizerPair:
@@ -58,13 +64,15 @@ class TokenizerPair:
         pieces |= {library.piece_to_id(f"<0x{b:02X}>"): bytes([b]) for b in range(256)}
         self.a, self.b = Side({i: token for token, i in ranks.items()}), Side(pieces)
 
-    def tokens(self, text: str) -> tuple[list[int], list[int]]:
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of both sides, or none if either side's tokens don't spell the text with its space."""
-        if not text:
-            return [], []
-        whole = f" {text}"
-        data, a, b = whole.encode(), encode(self.encoder, whole), self.codec.encode(text)[:-1].tolist()
-        return (a, b) if self.a.spell(a) == data == self.b.spell(b) else ([], [])
+        if text:
+            whole = f" {text}"
+            data = np.frombuffer(whole.encode(), np.uint8)
+            a, b = np.array(encode(self.encoder, whole), np.int32), self.codec.encode(text)[:-1]
+            if self.a.spells(a, data) and self.b.spells(b, data):
+                return a, b
+        return np.zeros(0, np.int32), np.zeros(0, np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -91,7 +99,7 @@ def aligned(pair: TokenizerPair, texts: list[str]) -> dict[str, list | np.ndarra
     """The columns of ALIGNED for some texts, all aligned together."""
     found = [pair.tokens(text) for text in texts]
     sizes = np.array([(len(a), len(b)) for a, b in found], np.int64)
-    a, b = (np.fromiter((i for ids in found for i in ids[side]), np.int64, sizes[:, side].sum()) for side in (0, 1))
+    a, b = (np.concatenate([ids[side] for ids in found]).astype(np.int64) for side in (0, 1))
     ends_a, ends_b = np.cumsum(pair.a.lengths[a]), np.cumsum(pair.b.lengths[b])
     last = last_tokens(ends_a, ends_b) - len(a)
     group_b = np.flatnonzero(last[len(a) :] == np.arange(len(b)))  # the last token of each group on B's side
