@@ -10,10 +10,9 @@ and scored in the same way.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, count, groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from annalist.llm.common import materialised, read_table, text_chunks, whole_text
 from annalist.llm.labelled import in_fold, training_sample
-from annalist.llm.window_network import BUCKETS, FEATURES, STRIDE, WINDOW, WindowNetwork, logistic, text_words, window_starts, word_features
+from annalist.llm.window_network import BUCKETS, FEATURES, STRIDE, WINDOW, WindowNetwork, logistic, numbered_words, text_words, window_starts, word_features
 
 #: Most training documents of class 0 and of class 1, and most windows of each that the network starts with.
 MOST_DOCUMENTS = 4_500, 1_500
@@ -52,19 +51,20 @@ class ToxicityModel:
 
     def worst_windows(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The highest logit among all windows of each text, and that window's features; -inf for a text without words."""
-        numbers: dict[str, int] = defaultdict(count(1).__next__)
+        words, owner, distinct = numbered_words(texts)
+        new = np.flatnonzero((np.diff(words, prepend=0) != 0) | (np.diff(owner, prepend=-1) != 0))  # as distinct_neighbours
+        words, sizes = words[new], np.bincount(owner[new], minlength=len(texts))
         windows, owners = [], []
-        for i, text in enumerate(texts):
-            words = distinct_neighbours(text)
-            if words:
-                starts = window_starts(len(words))
+        for i, own in enumerate(np.split(words, np.cumsum(sizes)[:-1])):
+            if len(own):
+                starts = window_starts(len(own))
                 ids = np.zeros(starts[-1] + WINDOW, np.int32)
-                ids[: len(words)] = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
+                ids[: len(own)] = own
                 windows.append(np.lib.stride_tricks.sliding_window_view(ids, WINDOW)[::STRIDE])
                 owners.append(np.full(len(starts), i))
         out, worst = np.full(len(texts), -np.inf), np.zeros((len(texts), WINDOW, FEATURES), np.int32)
         if windows:
-            found = np.concatenate([np.zeros((1, FEATURES), np.int32), word_features(list(numbers))])
+            found = np.concatenate([np.zeros((1, FEATURES), np.int32), word_features(distinct)])
             every, owner = np.concatenate(windows), np.concatenate(owners)
             logits = self.network.logits(self.network.projected(found), every)
             first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))

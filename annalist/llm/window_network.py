@@ -9,10 +9,14 @@ direction, attention weighs the words, and one logit comes out per window.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WINDOW = 32
 STRIDE = 16
@@ -46,16 +50,41 @@ def word_pieces(word: str) -> Iterator[str]:
                 yield core[max(STARTS) : -max(ENDS)]
 
 
-def text_words(text: str) -> list[str]:
-    """The lower-case words of a text, long ones in pieces.
+def cut(word: str) -> tuple[str, ...]:
+    """The word, or its pieces if it is long."""
+    return tuple(word_pieces(word)) if len(word) > MOST_CHARS else (word,)
+
+
+def spaced(text: str) -> str:
+    """The text in lower case, with its words set apart by blanks.
 
     In scripts without blanks every character is a word, so that a phrase reads the same
     wherever it stands.
     """
     text = text.lower()
-    if not text.isascii():
-        text = UNSPACED.sub(r" \g<0> ", text)
-    return [piece for word in text.split() for piece in (word_pieces(word) if len(word) > MOST_CHARS else (word,))]
+    return text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)
+
+
+def text_words(text: str) -> list[str]:
+    """The lower-case words of a text, long ones in pieces."""
+    return [piece for word in spaced(text).split() for piece in cut(word)]
+
+
+def numbered_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """``text_words`` of all texts as numbers from 1, the text that each is in, and the words in the order of their numbers.
+
+    Every distinct word is cut into pieces only once.
+    """
+    split = pc.utf8_split_whitespace(pa.array(map(spaced, texts), pa.string()))
+    owner, coded = pc.list_parent_indices(split).to_numpy(), split.flatten().dictionary_encode()
+    words = coded.indices.to_numpy()
+    numbers: dict[str, int] = defaultdict(count(1).__next__)
+    pieces = [cut(word) if word else () for word in coded.dictionary.to_pylist()]  # blanks at either end leave an empty word
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    flat = np.fromiter(map(numbers.__getitem__, chain.from_iterable(pieces)), np.int32, int(sizes.sum()))
+    each = sizes[words]
+    firsts = (np.cumsum(sizes) - sizes)[words] - (np.cumsum(each) - each)
+    return flat[np.repeat(firsts, each) + np.arange(each.sum())], np.repeat(owner, each), list(numbers)
 
 
 def _prefix_hashes(texts: list[str], widths: tuple[int, ...], salt: int) -> list[np.ndarray]:
@@ -130,20 +159,23 @@ class WindowNetwork:
         return out.reshape(*inputs.shape[:-1], 2, 3 * STATE) + self.layers["shift"]
 
     def _run(self, gates, n: int, keep: list | None = None) -> np.ndarray:
-        """States (n, WINDOW, 2 * STATE); ``gates(t, d)`` gives the input of word t for direction d."""
-        states = np.empty((n, WINDOW, 2 * STATE), np.float32)
+        """States (n, WINDOW, 2 * STATE); ``gates(t, d)`` gives the input of word t for direction d.
+
+        Inside, windows lie along the last axis, so that each operation runs over long rows.
+        """
+        states = np.empty((WINDOW, 2 * STATE, n), np.float32)
         for d in (0, 1):
-            state, weights = np.zeros((n, STATE), np.float32), self.layers["state"][d]
+            state, weights = np.zeros((STATE, n), np.float32), np.ascontiguousarray(self.layers["state"][d].T)
             for t in range(WINDOW) if d == 0 else range(WINDOW - 1, -1, -1):
-                x, h = gates(t, d), state @ weights
-                both = logistic(x[:, : 2 * STATE] + h[:, : 2 * STATE])
-                reset, update = both[:, :STATE], both[:, STATE:]
-                new = np.tanh(x[:, 2 * STATE :] + reset * h[:, 2 * STATE :])
+                x, h = np.ascontiguousarray(gates(t, d).T), weights @ state
+                both = logistic(x[: 2 * STATE] + h[: 2 * STATE])
+                reset, update = both[:STATE], both[STATE:]
+                new = np.tanh(x[2 * STATE :] + reset * h[2 * STATE :])
                 if keep is not None:
-                    keep.append((d, t, state, reset, update, new, h[:, 2 * STATE :]))
+                    keep.append((d, t, *(np.ascontiguousarray(part.T) for part in (state, reset, update, new, h[2 * STATE :]))))
                 state = new + update * (state - new)
-                states[:, t, d * STATE : (d + 1) * STATE] = state
-        return states
+                states[t, d * STATE : (d + 1) * STATE] = state
+        return np.ascontiguousarray(states.transpose(2, 0, 1))
 
     def _pool(self, states: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Logits, attention weights and pooled states; ``real`` is False for padding."""
@@ -155,10 +187,10 @@ class WindowNetwork:
 
     def logits(self, projected: np.ndarray, windows: np.ndarray, block: int = 2048) -> np.ndarray:
         """A logit per window of word numbers, which point into ``projected``; number 0 is padding."""
-        out = [np.zeros(0, np.float32)]
+        out, rows = [np.zeros(0, np.float32)], np.ascontiguousarray(projected.transpose(1, 0, 2))
         for i in range(0, len(windows), block):
             own = windows[i : i + block]
-            out.append(self._pool(self._run(lambda t, d: projected[own[:, t], d], len(own)), own > 0)[0])
+            out.append(self._pool(self._run(lambda t, d: rows[d].take(own[:, t], axis=0), len(own)), own > 0)[0])
         return np.concatenate(out)
 
     def step(self, features: np.ndarray, labels: np.ndarray, rate: float = 0.05) -> None:

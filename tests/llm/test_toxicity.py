@@ -36,6 +36,12 @@ def test_a_part_of_text_without_blanks_reads_as_it_does_alone(text, part):
     assert any(whole[i : i + len(own)] == own for i in range(len(whole)))
 
 
+def test_words_numbered_in_bulk_are_those_of_each_text():
+    texts = ["", " ", "a\x1cb\x85c\u2003d\u200be", " 東京 is 大きい ", "x" * 50, "ab--cd,efghijklmnopqrstuvwxyz ab " * 3, "İS ΟΔΟΣ", ""]
+    numbers, owner, words = window_network.numbered_words(texts)
+    assert [[words[n - 1] for n in numbers[owner == i]] for i in range(len(texts))] == list(map(window_network.text_words, texts))
+
+
 @pytest.mark.parametrize("name", ["input", "state", "shift", "attention", "out", "bias"])
 def test_gradients_match_differences(name, monkeypatch):
     monkeypatch.setattr(window_network, "BUCKETS", 50)
