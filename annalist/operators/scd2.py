@@ -300,10 +300,12 @@ def point_in_time(
     years: tuple[int, int],
     spec: EntitySpec = CUSTOMERS,
     year: str = "fiscal_year",
+    values: list[str] | None = None,
 ) -> DataFrame:
     """Each event beside the dimension rows of ``vintage`` in force for its key in ``year``.
 
-    ``years`` are the first and last period in which an event can lie.
+    ``years`` are the first and last period in which an event can lie. With ``values``
+    an event gets only these dimension columns, and each combination of them once.
 
     The dimension is expanded to (key, period) rows, so the range condition
     becomes an equi-join on (key, period): a key holding a large share of the
@@ -311,19 +313,18 @@ def point_in_time(
     is still skewed, or broadcast the dimension side when its measured size
     is small. Events without a match keep one row with NULL dimension columns.
     """
-    tracked = spec.tracked_columns()
+    kept = values or [*spec.tracked_columns(), START]
     # Expanding before the distinct means the shuffle that removes copies
     # carries the expanded rows, so the join strategy adaptive execution picks
     # after it rests on their measured size, not on an estimate that cannot
     # see the expansion.
     dim = (
         scd.where(F.col(VINTAGE) == vintage)
-        .select(F.col(spec.key).alias("_dk"), _years_within(years).alias("_dy"), *tracked, START, END)
+        .select(F.col(spec.key).alias("_dk"), _years_within(years).alias("_dy"), *kept, *([] if values else [END]))
         .dropDuplicates()
-        .drop(END)
     )
     joined = events.join(dim, (F.col(spec.key) == F.col("_dk")) & (F.col(year) == F.col("_dy")), "left")
-    return joined.select(*events.columns, *tracked, START)
+    return joined.select(*events.columns, *kept)
 
 
 def newest_point_in_time(

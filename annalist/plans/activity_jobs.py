@@ -81,12 +81,11 @@ def scd2_point_in_time_vintage_choice(spark: SparkSession, source_dir: str) -> D
 
 def amount_by_band_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Activities and their total amount per year and band in force at the time."""
-    pit = scd2_point_in_time(spark, source_dir)
-    # An activity counts once per label, however many rows with that label it matched.
-    distinct = pit.select("fiscal_year", "performance_category", "activity_id", "amount").dropDuplicates(
-        ["activity_id", "fiscal_year", "performance_category"]
-    )
-    return distinct.groupBy("fiscal_year", "performance_category").agg(
+    # An activity counts once per label, however many rows with that label it matches. Copies of a
+    # label are removed from the dimension, so the activities need no second pass by their id.
+    years = _activity_years(spark, source_dir)
+    found = point_in_time(_activities(spark, source_dir), read_scd(spark, source_dir), 2021, years, values=["performance_category"])
+    return found.groupBy("fiscal_year", "performance_category").agg(
         F.count(F.lit(1)).cast("bigint").alias("activities"),
         F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
     )

@@ -182,3 +182,8 @@ def test_point_in_time_joins_on_customer_and_year(spark):
     plan = _plan(activity_jobs.scd2_point_in_time(spark, data_dir("sf0.001")))
     keys = re.search(r"Left keys \[2\]: \[(.*)\]", plan)
     assert keys and "customer_id" in keys.group(1) and "fiscal_year" in keys.group(1)
+
+
+def test_band_report_passes_over_the_activities_by_id_once(spark):
+    plan = _plan(activity_jobs.amount_by_band_year(spark, data_dir("sf0.001")))
+    assert plan.count("hashpartitioning(activity_id") == 1

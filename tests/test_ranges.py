@@ -41,3 +41,11 @@ def test_absurd_ranges_are_reported_and_looked_up(spark):
     want = [("A", 2005, "good"), ("A", 2005, "bad"), ("A", 1999, None), ("A", 2022, "good"), ("B", 1995, "star")]
     for found in (point_in_time(events, dims, 2021, (1995, 2022)), newest_point_in_time(events, dims, (1995, 2022))):
         assert multiset(found.select("customer_id", "fiscal_year", "performance_category").collect()) == multiset(want)
+
+
+def test_an_event_gets_each_combination_of_the_chosen_columns_once(spark):
+    # Made-up overlapping rows of one customer: two with the same label.
+    dims = scd_df(spark, [("A", "good", True, 2000, 2005, 2021), ("A", "good", False, 2001, 2004, 2021), ("A", "bad", True, 2002, 2002, 2021)])
+    events = spark.createDataFrame([("A", 2002), ("A", 2003), ("A", 2010)], "customer_id string, fiscal_year int")
+    found = point_in_time(events, dims, 2021, (2000, 2020), values=["performance_category"])
+    assert multiset(found.collect()) == multiset([("A", 2002, "good"), ("A", 2002, "bad"), ("A", 2003, "good"), ("A", 2010, None)])
