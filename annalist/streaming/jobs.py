@@ -4,9 +4,9 @@ Each job reads a folder of arriving Parquet files as a stream, keeps its
 state in Spark's checkpointed state store or in stored tables, and merges
 each micro-batch into bucketed tables (:mod:`annalist.streaming.merge`).
 Progress is checkpointed, and every sink step is a keyed replace, so a
-micro-batch replayed after a restart neither loses nor repeats rows. Each
-micro-batch is checkpointed first, so the stateful part of the query runs
-once per batch however often the sink reads its output.
+micro-batch replayed after a restart neither loses nor repeats rows. A sink
+that reads its micro-batch more than once checkpoints it first, so the stateful
+part of the query runs once per batch.
 
 The stateful parts are built-in streaming aggregations in update mode: the
 latest receipt per customer-year, and the yearly roll-up of activities. Both
@@ -202,17 +202,10 @@ def stream_snapshot_load(spark: SparkSession, run: StreamRun, spec: EntitySpec =
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = cut_lineage(batch.select(*[f.name for f in DEDUP_SCHEMA.fields]))
-        merge_keys(spark, feed_path, DEDUP_SCHEMA, rows, rows, [spec.key, spec.period], run.buckets)
+        merge_keys(spark, feed_path, DEDUP_SCHEMA, rows, rows, [spec.key, spec.period], run.buckets, batch_id)
         touched = rows.select(spec.key).distinct()
-        feed = read_merged(spark, feed_path, DEDUP_SCHEMA, live_only=False)
-        hit = F.broadcast(touched.withColumn(BUCKET, bucket_of(spec.key, run.buckets)).select(BUCKET).distinct())
-        facts = (
-            feed.join(hit, BUCKET, "left_semi")
-            .where(F.col("_live") & ~F.col("_tied"))
-            .join(touched, spec.key, "left_semi")
-            .select(*FACT_COLUMNS)
-        )
-        merge_keys(spark, snap_path, SNAPSHOT_SCHEMA, touched, build_snapshots(facts, spec), [spec.key], run.buckets)
+        facts = clean_feed(spark, feed_path).join(touched, spec.key, "left_semi")
+        merge_keys(spark, snap_path, SNAPSHOT_SCHEMA, touched, build_snapshots(facts, spec), [spec.key], run.buckets, batch_id)
 
     _drain(latest_receipts(_source(spark, run, FACT_SCHEMA), spec), run, sink)
     return read_merged(spark, snap_path, SNAPSHOT_SCHEMA)
@@ -260,7 +253,7 @@ def stream_scd2_load(spark: SparkSession, run: StreamRun, as_of: int, spec: Enti
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in SCD_SCHEMA.fields if f.name != spec.key],
             "quarantine_reason",
         )
-        merge_keys(spark, dim_path, DIM_SCHEMA, touched, dims.unionByName(report_rows), [spec.key], run.buckets)
+        merge_keys(spark, dim_path, DIM_SCHEMA, touched, dims.unionByName(report_rows), [spec.key], run.buckets, batch_id)
 
     _drain(_source(spark, run, SNAPSHOT_SCHEMA), run, sink, mode="append")
     dim = read_merged(spark, dim_path, DIM_SCHEMA)

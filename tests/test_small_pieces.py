@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,3 +45,20 @@ def test_keyed_merge_replaces_keys_and_replays_safely(spark):
         merge_keys(spark, path, SCHEMA, keys, update, ["k"], 4)
         got = sorted(tuple(r) for r in read_merged(spark, path, SCHEMA).collect())
         assert got == [("a", 1), ("b", 20)]
+
+
+def test_merges_equal_a_dict_and_leave_the_largest_part_alone(spark):
+    path = tempfile.mkdtemp(prefix="annalist-merge-") + "/t"
+    want = {}
+    for number in range(6):  # each merge adds, replaces and removes keys
+        update = {f"k{number}": number, f"k{number // 2}": 10 * number}
+        gone = f"k{number - 2}"
+        want = {k: v for k, v in (want | update).items() if k != gone or k in update}
+        keys = spark.createDataFrame([(k,) for k in {*update, gone}], "k string")
+        earlier = set(Path(path).rglob("*.parquet"))
+        merge_keys(spark, path, SCHEMA, keys, spark.createDataFrame(list(update.items()), SCHEMA), ["k"], 1)
+        if number == 3:
+            largest = set(Path(path).rglob("*.parquet")) - earlier
+        if number > 3:  # the next merges leave the rows of the first four where they are
+            assert largest and largest <= set(Path(path).rglob("*.parquet"))
+        assert {r.k: r.v for r in read_merged(spark, path, SCHEMA).collect()} == want
