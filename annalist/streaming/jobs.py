@@ -180,8 +180,8 @@ def stream_activity_rollup(spark: SparkSession, run: StreamRun) -> DataFrame:
     path = f"{run.store}/activity_rollup"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = cut_lineage(conform(batch, ROLLUP_SCHEMA))
-        merge_keys(spark, path, ROLLUP_SCHEMA, rows, rows, ["customer_id", "fiscal_period"], run.buckets)
+        rows = conform(batch, ROLLUP_SCHEMA)
+        merge_keys(spark, path, ROLLUP_SCHEMA, rows, rows, ["customer_id", "fiscal_period"], run.buckets, batch_id)
 
     _drain(rolling_activity(_source(spark, run, ACTIVITY_SCHEMA)), run, sink)
     return stored_rollup_facts(spark, path)
