@@ -87,8 +87,7 @@ def _dedup_sink(spark: SparkSession, run: StreamRun, spec: EntitySpec):
     path = f"{run.store}/latest_facts"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = cut_lineage(batch.select(*[f.name for f in DEDUP_SCHEMA.fields]))
-        merge_keys(spark, path, DEDUP_SCHEMA, rows, rows, [spec.key, spec.period], run.buckets)
+        merge_keys(spark, path, DEDUP_SCHEMA, batch, batch, [spec.key, spec.period], run.buckets, batch_id)
 
     return sink, path
 
